@@ -10,8 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from biblioflow.plans import reports
+from biblioflow.operators import classify
+from biblioflow.operators.classify import with_venue_area
+from biblioflow.plans import authors, coauthorship, exports, feed, publications, quality, reports, venues
+from biblioflow.session import new_work_path
 from biblioflow.sources.readers import Bibliography
+from biblioflow.sources.sinks import write_table
 
 
 def _tables(spark: SparkSession, data_dir: str) -> Bibliography:
@@ -82,3 +86,243 @@ def collaborator_degree(spark: SparkSession, data_dir: str) -> DataFrame:
 def area_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return reports.area_memberships(t.inproceedings, t.venue_areas)
+
+
+# ---------------------------------------------------------------- loading and snapshots
+
+
+def load_inproceedings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _tables(spark, data_dir).inproceedings
+
+
+def load_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _tables(spark, data_dir).articles
+
+
+def _stored(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as a fresh table under the checkpoint folder and read it back."""
+    path = write_table(df, new_work_path(spark, name), partition_by=partition_by)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def assign_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return _stored(spark, with_venue_area(t.inproceedings, t.venue_areas), "assign_areas")
+
+
+def reset_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return _stored(spark, classify.reset_area(t.inproceedings), "reset_area")
+
+
+def apply_area_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    _stored(spark, feed.orphan_area_updates(t.area_updates, t.inproceedings), "orphan_area_updates")
+    return _stored(spark, feed.apply_area_updates(t.inproceedings, t.venue_areas, t.area_updates), "apply_area_updates")
+
+
+def export_papers_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return _stored(spark, exports.papers_with_decade(t.inproceedings, t.venue_areas), "papers_by_area", ["area", "decade"])
+
+
+def quarantine_bad_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return _stored(spark, quality.quarantine_bad_years(t.articles, t.inproceedings), "quarantined_years")
+
+
+def validate_papers(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return _stored(spark, quality.validate_papers(t.articles, t.inproceedings), "paper_problems")
+
+
+def duplicate_papers(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return quality.duplicate_papers(t.articles, t.inproceedings)
+
+
+# ---------------------------------------------------------------- publications
+
+
+def unified_publications(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return publications.unified_publications(t.articles, t.inproceedings, t.venue_areas)
+
+
+def authorships(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return publications.authorships(t.articles, t.inproceedings, t.venue_areas)
+
+
+def papers_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return publications.papers_per_year(t.articles, t.inproceedings)
+
+
+def area_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return publications.area_year_counts(t.inproceedings, t.venue_areas)
+
+
+def papers_per_area_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return publications.papers_per_area_decade(t.inproceedings, t.venue_areas)
+
+
+def papers_by_team_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return publications.papers_by_team_size(t.articles, t.inproceedings)
+
+
+def team_size_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return publications.team_size_by_decade(t.articles, t.inproceedings)
+
+
+def journal_share_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return publications.journal_share_by_decade(t.articles, t.inproceedings)
+
+
+# ---------------------------------------------------------------- venues
+
+
+def venue_area_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return venues.venue_area_lookup(t.inproceedings, t.venue_areas)
+
+
+def top_venues(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return venues.top_venues(t.inproceedings, t.venue_areas)
+
+
+def top_unknown_venues(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return venues.top_unknown_venues(t.inproceedings, t.venue_areas)
+
+
+def venue_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return venues.venue_spelling_variants(t.inproceedings, t.venue_areas)
+
+
+def top_journals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return venues.top_journals(_tables(spark, data_dir).articles)
+
+
+# ---------------------------------------------------------------- authors
+
+
+def areas_per_author(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return authors.areas_per_author(t.inproceedings, t.venue_areas)
+
+
+def authors_by_area_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return authors.authors_by_area_count(t.inproceedings, t.venue_areas)
+
+
+def area_overlap_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return authors.area_overlap_authors(t.inproceedings, t.venue_areas)
+
+
+def author_main_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return authors.author_main_area(t.inproceedings, t.venue_areas)
+
+
+def area_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return authors.area_migration(t.inproceedings, t.venue_areas)
+
+
+def top_authors_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return authors.top_authors_per_area(t.inproceedings, t.venue_areas)
+
+
+def top_authors_per_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return authors.top_authors_per_decade(t.articles, t.inproceedings)
+
+
+def first_author_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return authors.first_author_counts(t.articles, t.inproceedings)
+
+
+def author_productivity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return authors.author_productivity_histogram(t.articles, t.inproceedings)
+
+
+def author_career_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return authors.author_career_span(t.articles, t.inproceedings)
+
+
+def new_authors_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return authors.new_authors_per_year(t.articles, t.inproceedings)
+
+
+def author_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return authors.author_name_variants(t.articles, t.inproceedings)
+
+
+# ---------------------------------------------------------------- co-authorship
+
+
+def coauthor_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return coauthorship.coauthor_edges(t.articles, t.inproceedings)
+
+
+def collaborator_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return coauthorship.collaborator_growth(t.articles, t.inproceedings)
+
+
+def coauthor_pair_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return coauthorship.coauthor_pair_strength(t.articles, t.inproceedings)
+
+
+def top_coauthor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return coauthorship.top_coauthor_pairs(t.articles, t.inproceedings)
+
+
+def coauthor_degree_all_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return coauthorship.coauthor_degree_all_time(t.articles, t.inproceedings)
+
+
+def solo_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return coauthorship.solo_authors(t.articles, t.inproceedings)
+
+
+# ---------------------------------------------------------------- the correction feed
+
+
+def update_feed_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.update_feed_redeliveries(_tables(spark, data_dir).area_updates)
+
+
+def area_update_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.area_update_history(_tables(spark, data_dir).area_updates)
+
+
+def orphan_area_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return feed.orphan_area_updates(t.area_updates, t.inproceedings)
+
+
+def correction_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return feed.correction_disagreements(t.area_updates, t.inproceedings, t.venue_areas)
