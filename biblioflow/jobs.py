@@ -14,7 +14,10 @@ from biblioflow.operators import classify
 from biblioflow.operators.classify import with_venue_area
 from biblioflow.plans import authors, coauthorship, exports, feed, publications, quality, reports, venues
 from biblioflow.session import new_work_path
+from biblioflow.sources import schemas
 from biblioflow.sources.readers import Bibliography
+from biblioflow.sources.streams import read_stream
+from biblioflow.streaming import corrections, paper_counts
 from biblioflow.sources.sinks import write_table
 
 
@@ -326,3 +329,52 @@ def orphan_area_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def correction_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return feed.correction_disagreements(t.area_updates, t.inproceedings, t.venue_areas)
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = new_work_path(spark, name)
+    return f"{root}/table", f"{root}/checkpoint"
+
+
+def stream_dedupe_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    table, checkpoint = _stream_paths(spark, "stream_dedupe_updates")
+    stream = read_stream(spark, t.path("area_updates"), schemas.AREA_UPDATES)
+    corrections.dedupe_updates(stream, table, checkpoint).awaitTermination()
+    return spark.read.schema(schemas.AREA_UPDATES).parquet(table)
+
+
+def stream_latest_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    table, checkpoint = _stream_paths(spark, "stream_latest_areas")
+    stream = read_stream(spark, t.path("area_updates"), schemas.AREA_UPDATES)
+    corrections.latest_areas(stream, table, checkpoint).awaitTermination()
+    return corrections.read_latest_areas(spark, table)
+
+
+def stream_updates_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    table, checkpoint = _stream_paths(spark, "stream_updates_per_hour")
+    stream = read_stream(spark, t.path("area_updates"), schemas.AREA_UPDATES)
+    corrections.updates_per_hour(stream, table, checkpoint).awaitTermination()
+    return corrections.read_updates_per_hour(spark, table)
+
+
+def stream_apply_area_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    table, checkpoint = _stream_paths(spark, "stream_apply_area_updates")
+    labelled = with_venue_area(t.inproceedings, t.venue_areas)
+    stream = read_stream(spark, t.path("area_updates"), schemas.AREA_UPDATES)
+    corrections.apply_updates(stream, labelled, table, checkpoint).awaitTermination()
+    return corrections.read_applied(spark, table, labelled.schema)
+
+
+def stream_papers_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    table, checkpoint = _stream_paths(spark, "stream_papers_per_area")
+    stream = read_stream(spark, t.path("inproceedings"), schemas.INPROCEEDINGS)
+    paper_counts.papers_per_area(stream, t.venue_areas, table, checkpoint).awaitTermination()
+    return paper_counts.read_papers_per_area(spark, table)
