@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from biblioflow.operators import classify
 from biblioflow.operators.classify import with_venue_area
-from biblioflow.plans import authors, coauthorship, exports, feed, publications, quality, reports, venues
+from biblioflow.plans import authors, coauthorship, exports, feed, graphs, publications, quality, reports, venues
 from biblioflow.session import new_work_path
 from biblioflow.sources import schemas
 from biblioflow.sources.readers import Bibliography
@@ -378,3 +378,36 @@ def stream_papers_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = read_stream(spark, t.path("inproceedings"), schemas.INPROCEEDINGS)
     paper_counts.papers_per_area(stream, t.venue_areas, table, checkpoint).awaitTermination()
     return paper_counts.read_papers_per_area(spark, table)
+
+
+# ---------------------------------------------------------------- the co-author graph
+
+
+def coauthor_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return graphs.coauthor_components(t.articles, t.inproceedings)
+
+
+def coauthor_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return graphs.coauthor_distance(t.articles, t.inproceedings)
+
+
+def author_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return graphs.author_pagerank(t.articles, t.inproceedings)
+
+
+def coauthor_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return graphs.coauthor_triangles(t.articles, t.inproceedings)
+
+
+def coauthor_core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return graphs.coauthor_core_numbers(t.articles, t.inproceedings)
+
+
+def community_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return graphs.community_labels(t.articles, t.inproceedings)
