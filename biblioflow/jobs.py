@@ -8,11 +8,27 @@ under the session's checkpoint folder and return the table read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from biblioflow.operators import classify
 from biblioflow.operators.classify import with_venue_area
-from biblioflow.plans import authors, coauthorship, exports, feed, graphs, publications, quality, reports, venues
+from biblioflow.plans import (
+    authors,
+    coauthorship,
+    estimates,
+    exports,
+    feed,
+    graphs,
+    learning,
+    pipeline,
+    publications,
+    quality,
+    reports,
+    similarity,
+    venues,
+)
 from biblioflow.session import new_work_path
 from biblioflow.sources import schemas
 from biblioflow.sources.readers import Bibliography
@@ -20,6 +36,8 @@ from biblioflow.sources.streams import read_stream
 from biblioflow.streaming import corrections, paper_counts
 from biblioflow.sources.sinks import write_table
 
+log = logging.getLogger(__name__)
+
 
 def _tables(spark: SparkSession, data_dir: str) -> Bibliography:
     return Bibliography(spark, data_dir)
@@ -411,3 +429,53 @@ def coauthor_core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 def community_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return graphs.community_labels(t.articles, t.inproceedings)
+
+
+# ---------------------------------------------------------------- estimates, similarity, learning
+
+
+def approx_distinct_authors_per_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return estimates.approx_distinct_authors_per_decade(t.articles, t.inproceedings)
+
+
+def approx_heavy_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return estimates.approx_heavy_authors(t.articles, t.inproceedings)
+
+
+def approx_team_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return estimates.approx_team_size_quantiles(t.articles, t.inproceedings)
+
+
+def title_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return similarity.title_near_duplicates(_tables(spark, data_dir).inproceedings)
+
+
+def predict_unknown_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions for unclassified papers; the held-out accuracy is logged and stored."""
+    t = _tables(spark, data_dir)
+    predictions, model = learning.predict_unknown_areas(t.inproceedings, t.venue_areas)
+    metrics = spark.createDataFrame(
+        [(model.held_out_accuracy, model.n_train, model.n_held_out)],
+        "held_out_accuracy double, n_train long, n_held_out long",
+    )
+    path = write_table(metrics, new_work_path(spark, "predict_unknown_areas_accuracy"))
+    log.info("area model held-out accuracy %.4f (%s)", model.held_out_accuracy, path)
+    return predictions
+
+
+def venue_topic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return learning.venue_topic_clusters(t.inproceedings, t.venue_areas)
+
+
+# ---------------------------------------------------------------- the whole report
+
+
+def bibliography_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the eight reports in one job, store each, and list what was stored."""
+    t = _tables(spark, data_dir)
+    out_dir = new_work_path(spark, "bibliography_report")
+    return pipeline.store_bibliography_report(spark, t.articles, t.inproceedings, t.venue_areas, out_dir)
