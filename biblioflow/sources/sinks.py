@@ -16,16 +16,19 @@ class UnsafeWriteError(ValueError):
     """The output location overlaps the input of the plan being written."""
 
 
-def _norm(path: str) -> str:
-    p = path.rstrip("/")
-    return p[len("file:") :] if p.startswith("file:") else p
+def _qualified(df: DataFrame, path: str) -> str:
+    """``path`` fully qualified by its file system (scheme, authority, absolute)."""
+    sc = df.sparkSession.sparkContext
+    p = sc._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(sc._jsc.hadoopConfiguration())
+    return fs.makeQualified(p).toString().rstrip("/")
 
 
 def check_not_input(df: DataFrame, path: str) -> None:
     """Raise when ``path`` holds, or lies inside, a file the plan reads."""
-    out = _norm(path)
+    out = _qualified(df, path)
     for f in df.inputFiles():
-        src = _norm(f)
+        src = _qualified(df, f)
         if src == out or src.startswith(out + "/") or out.startswith(src + "/"):
             raise UnsafeWriteError(f"refusing to write {path}: the plan reads {f}")
 
