@@ -28,19 +28,24 @@ def strip_white_space(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), rf"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$", "")
 
 
+def _whole_number_pattern() -> str:
+    return rf"^{WHITE_SPACE_CLASS}*([0-9]+){WHITE_SPACE_CLASS}*$"
+
+
 def is_whole_number_text(c: Column | str) -> Column:
     """True when the text, trimmed, is one or more ASCII digits (null stays null)."""
-    return strip_white_space(c).rlike(r"^[0-9]+$")
+    return _col(c).rlike(_whole_number_pattern())
 
 
 def parse_year(c: Column | str) -> Column:
     """Year text to integer: trimmed, all ASCII digits, else null.
 
-    Lenient on purpose: a malformed year only removes the paper from the
-    year-based reports instead of failing the whole job.
+    One regular expression extracts the digits (empty when the trimmed text
+    is not all digits) and ``try_cast`` turns them into an int, or null for
+    empty text or an overflow.  Lenient on purpose: a malformed year only
+    removes the paper from the year-based reports instead of failing the job.
     """
-    trimmed = strip_white_space(c)
-    return F.when(trimmed.rlike(r"^[0-9]+$"), trimmed.try_cast("int"))
+    return F.regexp_extract(_col(c), _whole_number_pattern(), 1).try_cast("int")
 
 
 def is_bad_year(c: Column | str) -> Column:
@@ -54,7 +59,7 @@ def decade_label(year: Column | str) -> Column:
     y = _col(year)
     return F.when(
         y.between(FIRST_DECADE_YEAR, LAST_DECADE_YEAR),
-        F.concat((y - y % 10).cast("string"), F.lit("s")),
+        F.concat(F.floor(y / 10).cast("string"), F.lit("0s")),
     )
 
 

@@ -42,16 +42,17 @@ def publications(
     conf_area = F.col("area") if "area" in conf.columns else F.lit(None).cast("string")
 
     def shape(df: DataFrame, source: str, area) -> DataFrame:
-        year = parse_year("year")
-        return df.select(
+        parsed = df.select(
             F.lit(source).alias("source"),
             F.col("_id"),
             area.alias("area"),
-            year.alias("year"),
-            decade_label(year).alias("decade"),
+            parse_year("year").alias("year"),
             F.col("authors"),
             *[F.col(c) for c in extra],
         )
+        return parsed.select(
+            "source", "_id", "area", "year", decade_label("year").alias("decade"), "authors", *extra
+        )
 
     return shape(articles, ARTICLE, F.lit(None).cast("string")).unionByName(
         shape(conf, INPROCEEDINGS_SOURCE, conf_area)

@@ -46,6 +46,16 @@ def zero_filled(
     ``counts`` must be keyed by ``keys``.  The bucket grid is a literal table of
     fixed size and is broadcast; every bucket appears exactly once.
     """
-    grid = F.broadcast(spark.createDataFrame(buckets, key_schema))
+    grid = F.broadcast(literal_table(spark, buckets, key_schema))
     joined = counts.join(grid, keys, "right")
     return joined.select(*keys, F.coalesce(F.col(value), F.lit(0)).cast("bigint").alias(value))
+
+
+def literal_table(spark: SparkSession, rows: list[tuple], schema: StructType) -> DataFrame:
+    """A small constant table built from literals inside the JVM (no Python data path)."""
+    structs = [
+        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, schema.fields)]) for row in rows
+    ]
+    if not structs:
+        return spark.createDataFrame([], schema)
+    return spark.range(1).select(F.inline(F.array(*structs)))

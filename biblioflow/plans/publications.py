@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from biblioflow.functions.columns import decade_label, decade_labels, parse_year, team_size
 from biblioflow.operators.classify import with_venue_area
 from biblioflow.operators.publications import author_entries, publications
-from biblioflow.operators.ranking import zero_filled
+from biblioflow.operators.ranking import literal_table, zero_filled
 from biblioflow.plans.sql_common import WITH_PUBS, YEAR_OF_INPROCEEDINGS
 from biblioflow.sources.schemas import ALL_AREAS, ARTICLE, INPROCEEDINGS_SOURCE
 
@@ -134,7 +134,7 @@ def journal_share_by_decade(articles: DataFrame, inproceedings: DataFrame) -> Da
     )
     spark = articles.sparkSession
     grid = F.broadcast(
-        spark.createDataFrame([(d,) for d in decade_labels()], StructType([StructField("decade", StringType())]))
+        literal_table(spark, [(d,) for d in decade_labels()], StructType([StructField("decade", StringType())]))
     )
     filled = counts.join(grid, ["decade"], "right").select(
         "decade",

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from biblioflow.operators.classify import with_venue_area
+from biblioflow.operators.ranking import literal_table
 from biblioflow.plans.reports import PAPERS_PER_AREA_SQL
 from biblioflow.sources.schemas import ALL_AREAS
 from biblioflow.sources.streams import read_latest
@@ -33,7 +34,7 @@ def papers_per_area(
     spark = papers.sparkSession
     labelled = with_venue_area(papers.select("booktitle"), venue_areas)
     counts = labelled.groupBy("area").agg(F.count(F.lit(1)).alias("n_papers"))
-    grid = spark.createDataFrame([(a,) for a in ALL_AREAS], "area string")
+    grid = literal_table(spark, [(a,) for a in ALL_AREAS], StructType([StructField("area", StringType())]))
 
     def merge(previous: DataFrame, batch: DataFrame) -> DataFrame:
         totals = batch.unionByName(previous.join(batch.select("area"), "area", "left_anti"))
