@@ -36,10 +36,16 @@ def unordered_pairs(df: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> Da
 
 
 def mirrored(pairs: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
-    """Both directions of each unordered pair as ``(author, coauthor, *keep)``."""
-    forward = pairs.select(F.col("author_a").alias("author"), F.col("author_b").alias("coauthor"), *keep)
-    backward = pairs.select(F.col("author_b").alias("author"), F.col("author_a").alias("coauthor"), *keep)
-    return forward.unionByName(backward)
+    """Both directions of each unordered pair as ``(author, coauthor, *keep)``.
+
+    Generated in one pass (an ``inline`` of the two orientations), so the
+    pair plan below is computed once rather than once per union branch.
+    """
+    a, b = F.col("author_a"), F.col("author_b")
+    both = F.array(
+        F.struct(a.alias("author"), b.alias("coauthor")), F.struct(b.alias("author"), a.alias("coauthor"))
+    )
+    return pairs.select(F.inline(both), *keep)
 
 
 def distinct_links(papers: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:

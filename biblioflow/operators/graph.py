@@ -29,10 +29,10 @@ def _cut(df: DataFrame, name: str = "graph_round") -> DataFrame:
 
 
 def both_directions(links: DataFrame, cols: list[str] | tuple[str, ...] = ()) -> DataFrame:
-    """``(src, dst, *cols)`` for each link in both directions."""
-    fwd = links.select(F.col("author_a").alias("src"), F.col("author_b").alias("dst"), *cols)
-    bwd = links.select(F.col("author_b").alias("src"), F.col("author_a").alias("dst"), *cols)
-    return fwd.unionByName(bwd)
+    """``(src, dst, *cols)`` for each link in both directions, in one pass over ``links``."""
+    a, b = F.col("author_a"), F.col("author_b")
+    both = F.array(F.struct(a.alias("src"), b.alias("dst")), F.struct(b.alias("src"), a.alias("dst")))
+    return links.select(F.inline(both), *cols)
 
 
 def node_degrees(links: DataFrame) -> DataFrame:

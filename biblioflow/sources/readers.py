@@ -10,6 +10,7 @@ are read with the declared schema only.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,7 +83,7 @@ def read_venue_areas(spark: SparkSession, path: str, fmt: str = "parquet", **opt
 
 @dataclass(frozen=True)
 class Bibliography:
-    """The tables of one bibliography data set, read lazily."""
+    """The tables of one bibliography data set, each read (lazily) once per instance."""
 
     spark: SparkSession
     data_dir: str
@@ -92,19 +93,19 @@ class Bibliography:
         suffix = {"parquet": ".parquet", "orc": ".orc", "json": ".jsonl"}.get(self.fmt, "")
         return f"{self.data_dir.rstrip('/')}/{table}{suffix}"
 
-    @property
+    @cached_property
     def inproceedings(self) -> DataFrame:
         return read_inproceedings(self.spark, self.path("inproceedings"), self.fmt)
 
-    @property
+    @cached_property
     def articles(self) -> DataFrame:
         return read_articles(self.spark, self.path("articles"), self.fmt)
 
-    @property
+    @cached_property
     def area_updates(self) -> DataFrame:
         return read_area_updates(self.spark, self.path("area_updates"), self.fmt)
 
-    @property
+    @cached_property
     def venue_areas(self) -> DataFrame:
         return read_venue_areas(self.spark, self.path("venue_areas"), self.fmt)
 
