@@ -1,8 +1,8 @@
 """The eight bibliography reports: counts, author rankings and collaboration.
 
-Every function takes DataFrames and returns a lazy DataFrame.  Constants of
-the original analysis (target area, k, year bounds) are keyword arguments
-with the original values as defaults.
+Every function takes DataFrames and returns a lazy DataFrame.  The report
+constants (target area, k, year bounds) are keyword arguments whose defaults
+are the standard report settings.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Shared pieces of the reference SQL that tests run on DuckDB.
+"""Shared pieces of the SQL statements that tests run on DuckDB.
 
 Each report module states, next to its Spark plan, a SQL query over the
 tables ``articles``, ``inproceedings``, ``venue_areas`` and ``area_updates``

@@ -203,7 +203,7 @@ def read_applied(spark: SparkSession, table_root: str, schema: StructType) -> Da
     return read_latest(spark, table_root, schema)
 
 
-# Reference SQL for the final tables, equal to the same rules applied to the
+# SQL for the final tables, equal to the same rules applied to the
 # whole feed read at once.
 STREAM_DEDUPE_UPDATES_SQL = "SELECT DISTINCT update_id, _id, area, updated_at FROM area_updates"
 

@@ -50,5 +50,5 @@ def read_papers_per_area(spark: SparkSession, table_root: str) -> DataFrame:
     return read_latest(spark, table_root, AREA_COUNTS_SCHEMA)
 
 
-# Reference SQL for the final counts: the same rule over the whole table.
+# SQL for the final counts: the same rule over the whole table.
 STREAM_PAPERS_PER_AREA_SQL = PAPERS_PER_AREA_SQL
