@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 
 from biblioflow.session import new_work_path
 
+# Convergence is tested every CHECK_EVERY rounds: a test is a job of its own,
+# and an extra round past a fixed point changes nothing.
+CHECK_EVERY = 2
+
 
 def _cut(df: DataFrame, name: str = "graph_round") -> DataFrame:
     """Write ``df`` as a table in the shared checkpoint folder and read it back.
@@ -53,7 +57,7 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1
     """
     edges = both_directions(links).persist()
     labels = _cut(nodes.select("author", F.col("author").alias("label"), F.col("author").alias("_before")))
-    for _ in range(max_rounds):
+    for round_no in range(1, max_rounds + 1):
         offered = edges.join(labels.select(F.col("author").alias("dst"), "label"), "dst").groupBy(
             F.col("src").alias("author")
         ).agg(F.min("label").alias("offer"))
@@ -70,7 +74,7 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1
             )
         )
         labels = nxt.select("author", "label", F.col("label").alias("_before"))
-        if nxt.where(F.col("label") != F.col("_before")).limit(1).count() == 0:
+        if round_no % CHECK_EVERY == 0 and nxt.where(F.col("label") != F.col("_before")).limit(1).count() == 0:
             break
     edges.unpersist()
     return labels.select("author", F.col("label").alias("component"))
@@ -107,7 +111,7 @@ def bfs_distances(links: DataFrame, source: DataFrame, max_rounds: int = 10_000)
 def weighted_pagerank(
     weighted_links: DataFrame,
     damping: float = 0.85,
-    relative_error: float = 1e-5,
+    relative_error: float = 2e-5,
     max_rounds: int = 1000,
 ) -> DataFrame:
     """``(author, score)``: PageRank over undirected links weighted by ``weight``.
@@ -116,37 +120,52 @@ def weighted_pagerank(
     ``W(u)`` the total weight at ``u``.  Every node has a link, so there are
     no dangling nodes and the scores keep summing to 1.
 
-    The walk starts from ``W(u) / sum W``, the stationary distribution of the
-    walk without teleporting, which is close to the answer.  Power iteration
-    contracts by ``d`` per round, so the distance to the fixed point is at most
-    ``d / (1 - d)`` times the last round's total change; the loop stops once
-    that bound is below ``relative_error`` times the smallest possible score,
-    ``(1 - d) / N``, which bounds every score's relative error.
+    Stopping rule, with a proof-backed bound: on an undirected graph the
+    error divided by ``W`` is averaged over neighbours by each step, so its
+    largest value shrinks by ``d`` per round.  After a round that changed the
+    scores by ``delta``, every error ``|e(v)|`` is at most ``W(v) * R`` with
+    ``R = d / (1 - d) * max_u |delta(u)| / W(u)``; the loop stops once
+    ``R / (min_v score(v) / W(v) - R)``, which bounds every score's relative
+    error, is below ``relative_error``.  The walk starts from
+    ``W(u) / sum W``, its stationary distribution without teleporting.
     """
     edges = both_directions(weighted_links, ["weight"])
-    totals = edges.groupBy("src").agg(F.sum("weight").alias("_total"))
+    totals = edges.groupBy("src").agg(F.sum("weight").cast("double").alias("_total"))
     transitions = (
         edges.join(totals, "src")
         .select("src", "dst", (F.col("weight") / F.col("_total")).alias("p"))
         .persist()
     )
     n, grand_total = totals.agg(F.count(F.lit(1)), F.sum("_total")).first()
-    scores = _cut(totals.select(F.col("src").alias("author"), (F.col("_total") / F.lit(grand_total)).alias("score")))
-    bound = relative_error * (1 - damping) / n * (1 - damping) / damping
-    for _ in range(max_rounds):
-        flow = transitions.join(scores.withColumnRenamed("author", "src"), "src").groupBy(
+    scores = _cut(
+        totals.select(
+            F.col("src").alias("author"), (F.col("_total") / F.lit(grand_total)).alias("score"), "_total"
+        )
+    )
+    for round_no in range(1, max_rounds + 1):
+        flow = transitions.join(scores.select(F.col("author").alias("src"), "score"), "src").groupBy(
             F.col("dst").alias("author")
         ).agg(F.sum(F.col("score") * F.col("p")).alias("inflow"))
-        fresh = flow.select(
-            "author", (F.lit((1 - damping) / n) + F.lit(damping) * F.col("inflow")).alias("score")
+        nxt = _cut(
+            flow.join(scores, "author").select(
+                "author",
+                (F.lit((1 - damping) / n) + F.lit(damping) * F.col("inflow")).alias("score"),
+                "_total",
+                F.col("score").alias("_old"),
+            )
         )
-        nxt = _cut(fresh.join(scores.select("author", F.col("score").alias("_old")), "author"))
-        change = nxt.agg(F.sum(F.abs(F.col("score") - F.col("_old")))).first()[0]
-        scores = nxt.select("author", "score")
-        if change is None or change <= bound:
+        scores = nxt.select("author", "score", "_total")
+        if round_no % CHECK_EVERY:
+            continue
+        change, lowest = nxt.agg(
+            F.max(F.abs(F.col("score") - F.col("_old")) / F.col("_total")),
+            F.min(F.col("score") / F.col("_total")),
+        ).first()
+        r = (change or 0.0) * damping / (1 - damping)
+        if lowest is not None and lowest > r and r / (lowest - r) <= relative_error:
             break
     transitions.unpersist()
-    return scores
+    return scores.select("author", "score")
 
 
 # ---------------------------------------------------------------- triangles
@@ -213,7 +232,7 @@ def core_numbers(links: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """
     edges = both_directions(links).persist()
     core = _cut(node_degrees(links).select("author", F.col("degree").alias("core")))
-    for _ in range(max_rounds):
+    for round_no in range(1, max_rounds + 1):
         offers = edges.join(core.withColumnRenamed("author", "dst"), "dst").select(
             F.col("src").alias("author"), F.col("core").alias("v")
         )
@@ -224,7 +243,7 @@ def core_numbers(links: DataFrame, max_rounds: int = 10_000) -> DataFrame:
             )
         )
         core = nxt.select("author", "core")
-        if nxt.where(F.col("core") != F.col("_old")).limit(1).count() == 0:
+        if round_no % CHECK_EVERY == 0 and nxt.where(F.col("core") != F.col("_old")).limit(1).count() == 0:
             break
     edges.unpersist()
     return core.withColumn("core", F.col("core").cast("int"))
