@@ -27,6 +27,7 @@ from biblioflow.plans import (
     quality,
     reports,
     similarity,
+    steps,
     venues,
 )
 from biblioflow.session import new_work_path
@@ -479,3 +480,174 @@ def bibliography_report(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     out_dir = new_work_path(spark, "bibliography_report")
     return pipeline.store_bibliography_report(spark, t.articles, t.inproceedings, t.venue_areas, out_dir)
+
+
+# ---------------------------------------------------------------- single dataflow steps
+
+
+def scan_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _tables(spark, data_dir).articles
+
+
+def scan_inproceedings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _tables(spark, data_dir).inproceedings
+
+
+def reset_field(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reset_area(spark, data_dir)
+
+
+def update_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled papers with the feed's winners applied by ``_id``, stored as a new snapshot."""
+    t = _tables(spark, data_dir)
+    labelled = with_venue_area(t.inproceedings, t.venue_areas)
+    updated = feed.apply_corrections(labelled, feed.winning_corrections(t.area_updates))
+    return _stored(spark, updated, "update_by_key")
+
+
+def project_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    return steps.project_fields(_tables(spark, data_dir).inproceedings)
+
+
+def derive_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return steps.derive_area(t.inproceedings, t.venue_areas)
+
+
+def filter_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return steps.filter_area(t.inproceedings, t.venue_areas)
+
+
+def filter_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return steps.filter_known(t.inproceedings, t.venue_areas)
+
+
+def filter_has_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return steps.filter_has_year(t.articles, t.inproceedings)
+
+
+def filter_year_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return steps.filter_year_range(t.articles, t.inproceedings)
+
+
+def filter_multi_author(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return steps.filter_multi_author(t.articles, t.inproceedings)
+
+
+def filter_having(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return steps.filter_having(t.articles, t.inproceedings)
+
+
+def venue_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    return venue_area_lookup(spark, data_dir)
+
+
+def parse_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return steps.parsed_years(t.articles, t.inproceedings)
+
+
+def decade_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return steps.parsed_years(t.articles, t.inproceedings).select("source", "_id", "decade")
+
+
+def compare_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return steps.compare_counts(t.articles, t.inproceedings)
+
+
+def ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    return avg_collaborators(spark, data_dir).select("decade", "area", "avg_collaborators")
+
+
+def explode_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return steps.explode_authors(t.articles, t.inproceedings)
+
+
+def explode_with_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return steps.explode_with_context(t.inproceedings, t.venue_areas)
+
+
+def coauthor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return steps.coauthor_pairs(t.articles, t.inproceedings)
+
+
+def join_membership_degree(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return steps.join_membership_degree(t.articles, t.inproceedings, t.venue_areas)
+
+
+def join_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return steps.join_aggregates(t.articles, t.inproceedings, t.venue_areas)
+
+
+def outer_join_author_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return steps.outer_join_author_counts(t.articles, t.inproceedings)
+
+
+def cohort_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohort_recent_counts(spark, data_dir)
+
+
+def count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return publication_counts(spark, data_dir)
+
+
+def count_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    return papers_per_decade(spark, data_dir)
+
+
+def count_by_author(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return steps.count_by_author(t.articles, t.inproceedings)
+
+
+def sum_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return steps.sum_by_key(t.articles, t.inproceedings)
+
+
+def multi_sum_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    return author_source_counts(spark, data_dir)
+
+
+def avg_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return steps.avg_by_key(t.articles, t.inproceedings, t.venue_areas)
+
+
+def top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return steps.top_k_authors(t.articles, t.inproceedings)
+
+
+def sort_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return steps.sort_by_key(t.articles, t.inproceedings, t.venue_areas)
+
+
+def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return steps.union_all(t.articles, t.inproceedings)
+
+
+def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return steps.distinct_rows(t.inproceedings, t.venue_areas)
+
+
+def union_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return steps.union_distinct(t.articles, t.inproceedings)
