@@ -15,12 +15,19 @@ from biblioflow.operators.lookup import broadcast_if_small
 from biblioflow.sources.schemas import UNKNOWN_AREA
 
 
-def taxonomy_lookup(venue_areas: DataFrame) -> DataFrame:
-    """The taxonomy as ``(_venue, _venue_area)``, broadcast when small."""
-    lookup = venue_areas.select(
+def taxonomy_lookup(venue_areas: DataFrame, areas=None) -> DataFrame:
+    """The taxonomy as ``(_venue, _venue_area)``, broadcast when small.
+
+    With ``areas`` given, only venues of those areas are kept.  The size
+    check runs once per taxonomy DataFrame; the broadcast hint then carries
+    through the projection and the filter.
+    """
+    lookup = broadcast_if_small(venue_areas).select(
         F.col("booktitle").alias("_venue"), F.col("area").alias("_venue_area")
     )
-    return broadcast_if_small(lookup)
+    if areas is not None:
+        lookup = lookup.where(F.col("_venue_area").isin(list(areas)))
+    return lookup
 
 
 def with_venue_area(papers: DataFrame, venue_areas: DataFrame, column: str = "area") -> DataFrame:

@@ -14,7 +14,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap however
     large the table is.  Beyond the bound the plain DataFrame is returned and
-    Catalyst (with adaptive execution) picks a shuffle join instead.
+    Catalyst (with adaptive execution) picks a shuffle join instead.  The
+    decision is remembered on the DataFrame object, so one job checks each
+    lookup table once.
     """
+    checked = getattr(df, "_checked_for_broadcast", None)
+    if checked is not None and checked[0] == max_rows:
+        return checked[1]
     n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    out = F.broadcast(df) if n <= max_rows else df
+    df._checked_for_broadcast = (max_rows, out)
+    return out

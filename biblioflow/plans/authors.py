@@ -149,7 +149,7 @@ GROUP BY author
 
 def area_migration(inproceedings: DataFrame, venue_areas: DataFrame) -> DataFrame:
     """``(author, decade_from, area_from, decade_to, area_to)`` where the main area changes."""
-    venues = taxonomy_lookup(venue_areas.where(F.col("area").isin(list(NAMED_AREAS))))
+    venues = taxonomy_lookup(venue_areas, NAMED_AREAS)
     papers = inproceedings.join(venues, inproceedings["booktitle"] == venues["_venue"], "inner").select(
         "authors", F.col("_venue_area").alias("area"), decade_label(parse_year("year")).alias("decade")
     )

@@ -34,7 +34,7 @@ class AreaModel:
 
 def labelled_titles(inproceedings: DataFrame, venue_areas: DataFrame) -> DataFrame:
     """``(_id, words, area)`` for papers at taxonomy venues with a title."""
-    venues = taxonomy_lookup(venue_areas.where(F.col("area").isin(list(NAMED_AREAS))))
+    venues = taxonomy_lookup(venue_areas, NAMED_AREAS)
     papers = inproceedings.where(F.col("title").isNotNull()).join(
         venues, inproceedings["booktitle"] == venues["_venue"], "inner"
     )

@@ -102,7 +102,7 @@ def top_authors_in_area(
     Papers are restricted to the area's venues by a broadcast semi join before
     the author lists are exploded, so only that area's entries are shuffled.
     """
-    venues = taxonomy_lookup(venue_areas.where(F.col("area") == area))
+    venues = taxonomy_lookup(venue_areas, [area])
     papers = inproceedings.join(venues, inproceedings["booktitle"] == venues["_venue"], "left_semi")
     counts = author_entries(papers).groupBy("author").agg(F.count(F.lit(1)).alias("n_papers"))
     return top_k(counts, [F.desc("n_papers"), F.asc("author")], k)
@@ -117,7 +117,7 @@ GROUP BY author ORDER BY n_papers DESC, author LIMIT 20
 
 def named_area_entries(inproceedings: DataFrame, venue_areas: DataFrame, areas=NAMED_AREAS) -> DataFrame:
     """``(author, area)`` per author entry on conference papers of the named areas."""
-    venues = taxonomy_lookup(venue_areas.where(F.col("area").isin(list(areas))))
+    venues = taxonomy_lookup(venue_areas, areas)
     papers = inproceedings.join(venues, inproceedings["booktitle"] == venues["_venue"], "inner")
     return author_entries(papers.select("authors", F.col("_venue_area").alias("area")), ["area"])
 

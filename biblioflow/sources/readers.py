@@ -1,10 +1,11 @@
 """Readers for the bibliography tables.
 
-Every table is read with its declared schema; nothing is inferred.  For
-self-describing formats (Parquet, ORC) the stored schema is checked first, so
-a table missing a required column fails before any row is returned, and any
-further stored columns are carried along.  Text formats such as JSON Lines
-are read with the declared schema only.
+Every table is read with its declared schema; nothing is inferred from the
+data.  For self-describing formats (Parquet, ORC) the schema stored in the
+file footers is checked first, so a table missing a required column fails
+before any row is returned; declared columns are conformed to their declared
+types and any further stored columns are carried along.  Text formats such as
+JSON Lines are read with the declared schema only.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from biblioflow.sources import schemas
@@ -25,6 +25,21 @@ class MissingColumnError(ValueError):
     """A stored table lacks a column the job needs."""
 
 
+_STORED_SCHEMAS: dict[tuple[str, int, int], StructType] = {}
+
+
+def stored_schema(spark: SparkSession, path: str, fmt: str, options: dict[str, str]) -> StructType:
+    """The schema in the files' footers, remembered per path and modification time."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    status = fs.getFileStatus(hpath)
+    key = (fs.makeQualified(hpath).toString(), status.getModificationTime(), status.getLen())
+    if key not in _STORED_SCHEMAS:
+        _STORED_SCHEMAS[key] = spark.read.format(fmt).options(**options).load(path).schema
+    return _STORED_SCHEMAS[key]
+
+
 def read_table(
     spark: SparkSession,
     path: str,
@@ -39,26 +54,18 @@ def read_table(
     the schema does not know follow unchanged.  Declared but optional columns
     that are not stored come back as typed nulls.
     """
-    reader = spark.read.format(fmt).options(**(options or {}))
+    options = options or {}
+    reader = spark.read.format(fmt).options(**options)
     if fmt not in SELF_DESCRIBING:
         return reader.schema(schema).load(path)
-    stored = reader.load(path).schema  # footer metadata only, no data scan
+    stored = stored_schema(spark, path, fmt, options)
     stored_names = set(stored.fieldNames())
     missing = [c for c in required if c not in stored_names]
     if missing:
         raise MissingColumnError(f"{path} lacks required column(s): {', '.join(missing)}")
     declared = {f.name for f in schema.fields}
-    present = [f for f in schema.fields if f.name in stored_names]
     extra = [f for f in stored.fields if f.name not in declared]
-    df = reader.schema(StructType(present + extra)).load(path)
-    cols = []
-    for f in schema.fields:
-        if f.name in stored_names:
-            cols.append(F.col(f.name))
-        else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    cols += [F.col(f"`{f.name}`") for f in extra]
-    return df.select(*cols)
+    return reader.schema(StructType(list(schema.fields) + extra)).load(path)
 
 
 def read_inproceedings(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
