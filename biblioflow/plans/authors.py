@@ -7,7 +7,7 @@ pre-aggregated row per task, not one shuffle row per entry.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -306,11 +306,12 @@ def author_name_variants(articles: DataFrame, inproceedings: DataFrame) -> DataF
     """``(name, name_key, n_entries, n_variants)`` for names sharing a key with another name.
 
     Entries are counted per raw name first; the key is computed once per
-    distinct name, and names meet their variants in one shuffle on the key.
+    distinct name; variant counts per key are aggregated and joined back.
     """
     entries = author_entries(_bare(articles, inproceedings))
     per_name = entries.groupBy(F.col("author").alias("name")).agg(F.count(F.lit(1)).alias("n_entries"))
     keyed = per_name.withColumn("name_key", name_key(F.col("name")))
-    w = Window.partitionBy("name_key")
-    counted = keyed.withColumn("n_variants", F.count(F.lit(1)).over(w))
-    return counted.where(F.col("n_variants") >= 2).select("name", "name_key", "n_entries", "n_variants")
+    shared = keyed.groupBy("name_key").agg(F.count(F.lit(1)).alias("n_variants")).where(
+        F.col("n_variants") >= 2
+    )
+    return keyed.join(shared, "name_key", "inner").select("name", "name_key", "n_entries", "n_variants")

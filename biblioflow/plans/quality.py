@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from biblioflow.functions.columns import WHITE_SPACE_CLASS, is_bad_year, named_authors, strip_white_space
@@ -112,20 +112,19 @@ def duplicate_papers(articles: DataFrame, inproceedings: DataFrame) -> DataFrame
     """``(source, _id, group_id, n_records)`` for records sharing title, year and author list.
 
     The match key is equality of normalised title, year text and the exact
-    author list, so groups are the classes of one key, found in one shuffle.
+    author list, so groups are the classes of one key.  Group sizes and ids
+    are a partial aggregation joined back to the records, so a key shared by
+    a third of all records is never gathered into one task.
     """
     both = _both(articles, inproceedings, ["_id", "title", "year", "authors"])
     keyed = both.where(
         F.col("title").isNotNull() & F.col("year").isNotNull() & F.col("authors").isNotNull()
-    ).withColumn("_title", title_key(F.col("title")))
-    w = Window.partitionBy("source", "_title", "year", "authors")
-    grouped = keyed.select(
-        "source",
-        "_id",
-        F.min("_id").over(w).alias("group_id"),
-        F.count(F.lit(1)).over(w).alias("n_records"),
-    )
-    return grouped.where(F.col("n_records") >= 2)
+    ).select("source", "_id", title_key(F.col("title")).alias("_title"), "year", "authors")
+    key = ["source", "_title", "year", "authors"]
+    groups = keyed.groupBy(*key).agg(
+        F.min("_id").alias("group_id"), F.count(F.lit(1)).alias("n_records")
+    ).where(F.col("n_records") >= 2)
+    return keyed.join(groups, key, "inner").select("source", "_id", "group_id", "n_records")
 
 
 DUPLICATE_PAPERS_SQL = f"""
