@@ -101,3 +101,39 @@ def test_papers_per_area_stream_equals_batch_counts(spark, tables):
     got = paper_counts.read_papers_per_area(spark, f"{work}/table")
     expected = reports.papers_per_area(tables.inproceedings, tables.venue_areas)
     assert normalise(got.collect()) == normalise(expected.collect())
+
+
+def test_dedupe_restart_writes_no_row_twice(spark, tables):
+    folder = write_arrivals(tables.path("area_updates"), 4, parts=range(2))
+    work = tempfile.mkdtemp(prefix="bf-dedupe-restart-")
+
+    def stream():
+        return read_stream(spark, folder, schemas.AREA_UPDATES, max_files_per_trigger=1)
+
+    run(corrections.dedupe_updates(stream(), f"{work}/table", f"{work}/cp"))
+    run(corrections.dedupe_updates(stream(), f"{work}/table", f"{work}/cp"))
+    write_arrivals(tables.path("area_updates"), 4, parts=range(2, 4), folder=folder)
+    run(corrections.dedupe_updates(stream(), f"{work}/table", f"{work}/cp"))
+    got = spark.read.parquet(f"{work}/table")
+    assert got.count() == got.select("update_id").distinct().count()
+    assert normalise(got.collect()) == normalise(tables.area_updates.distinct().collect())
+
+
+def test_hourly_counts_survive_a_restart(spark, tables):
+    folder = write_arrivals(tables.path("area_updates"), 4, parts=range(1))
+    work = tempfile.mkdtemp(prefix="bf-hourly-restart-")
+
+    def stream():
+        return read_stream(spark, folder, schemas.AREA_UPDATES, max_files_per_trigger=1)
+
+    run(corrections.updates_per_hour(stream(), f"{work}/table", f"{work}/cp"))
+    write_arrivals(tables.path("area_updates"), 4, parts=range(1, 4), folder=folder)
+    run(corrections.updates_per_hour(stream(), f"{work}/table", f"{work}/cp"))
+    got = corrections.read_updates_per_hour(spark, f"{work}/table")
+    from pyspark.sql import functions as F
+
+    events = tables.area_updates.dropDuplicates(["update_id"])
+    expected = events.groupBy(F.window("updated_at", "1 hour").start.alias("window_start")).agg(
+        F.count(F.lit(1)).alias("n_updates"), F.countDistinct("_id").alias("n_papers")
+    )
+    assert normalise(got.collect()) == normalise(expected.collect())
