@@ -226,27 +226,37 @@ def _h_index(values: DataFrame, key: str, value: str) -> DataFrame:
 def core_numbers(links: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """``(author, core)`` for every node with a link.
 
-    Starting from the degree, each node repeatedly takes the h-index of its
+    Starting from the degree, nodes repeatedly take the h-index of their
     neighbours' current values; the values only decrease and converge to the
-    core numbers.  The loop stops when a round changes no value.
+    core numbers.  A node's h-index can only change after one of its
+    neighbours changed, so each round recomputes just the neighbours of the
+    nodes lowered in the round before: late rounds touch a small frontier
+    instead of every link.  The loop stops when a round lowers no value.
     """
     edges = both_directions(links).persist()
-    core = _cut(node_degrees(links).select("author", F.col("degree").alias("core")))
-    for round_no in range(1, max_rounds + 1):
-        offers = edges.join(core.withColumnRenamed("author", "dst"), "dst").select(
-            F.col("src").alias("author"), F.col("core").alias("v")
+    core = _cut(node_degrees(links).select("author", F.col("degree").alias("core"), F.lit(True).alias("_lowered")))
+    for _ in range(max_rounds):
+        lowered = core.where("_lowered").select(F.col("author").alias("dst"))
+        todo = edges.join(lowered, "dst", "left_semi").select(F.col("src").alias("author")).distinct()
+        values = core.select(F.col("author").alias("dst"), F.col("core").alias("v"))
+        offers = (
+            edges.join(todo.withColumnRenamed("author", "src"), "src", "left_semi")
+            .join(values, "dst")
+            .select(F.col("src").alias("author"), "v")
         )
         h = _h_index(offers, "author", "v")
         nxt = _cut(
-            core.join(h, "author").select(
-                "author", F.least("core", "h").cast("bigint").alias("core"), F.col("core").alias("_old")
+            core.join(h, "author", "left").select(
+                "author",
+                F.least("core", F.coalesce("h", "core")).cast("bigint").alias("core"),
+                (F.coalesce("h", "core") < F.col("core")).alias("_lowered"),
             )
         )
-        core = nxt.select("author", "core")
-        if round_no % CHECK_EVERY == 0 and nxt.where(F.col("core") != F.col("_old")).limit(1).count() == 0:
+        core = nxt
+        if nxt.where("_lowered").limit(1).count() == 0:
             break
     edges.unpersist()
-    return core.withColumn("core", F.col("core").cast("int"))
+    return core.select("author", F.col("core").cast("int").alias("core"))
 
 
 # ---------------------------------------------------------------- communities
