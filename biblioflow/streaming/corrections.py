@@ -14,6 +14,8 @@ the changed keys into a stored table:
 
 A restart with the same checkpoint resumes after the last committed batch;
 a replayed batch rewrites the same rows, so nothing is lost or counted twice.
+A table root and its checkpoint folder belong together: snapshot versions
+are numbered by micro-batch, so a fresh checkpoint needs a fresh table root.
 """
 
 from __future__ import annotations
