@@ -1,10 +1,14 @@
-"""Edge cases: empty inputs, dirty values, stored areas, keyed updates."""
+"""Edge cases: empty inputs, dirty values, stored areas, keyed updates.
+
+All papers, names and corrections here are made up for the tests.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 import fixtures
 from biblioflow.functions.columns import decade_label, parse_year
@@ -54,14 +58,12 @@ def test_null_lists_and_null_entries_add_no_author(spark):
 def test_classification_is_exact_and_overwrites_stored_area(spark):
     rows = [("p1", "VLDB ", "2001", ["A"]), ("p2", " STOC", "2001", ["B"]), ("p3", "ICDE Workshops", "2001", ["C"]),
             ("p4", "ICDE", "2001", ["D"]), ("p5", None, "2001", ["E"])]
-    i = fixtures.inproceedings(spark, rows).withColumn("area", __import__("pyspark.sql.functions", fromlist=["lit"]).lit("Graphics"))
+    i = fixtures.inproceedings(spark, rows).withColumn("area", F.lit("Graphics"))
     out = {r._id: r.area for r in with_venue_area(i, fixtures.venue_areas(spark)).collect()}
     assert out == {"p1": "Unknown", "p2": "Unknown", "p3": "Unknown", "p4": "Database", "p5": "Unknown"}
 
 
 def test_classification_keeps_unknown_columns_and_row_count(spark):
-    from pyspark.sql import functions as F
-
     i = fixtures.inproceedings(spark).withColumn("extra", F.lit("kept"))
     out = with_venue_area(i, fixtures.venue_areas(spark))
     assert out.count() == i.count()

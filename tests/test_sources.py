@@ -1,4 +1,7 @@
-"""Readers and writers: declared schemas, missing columns, round trips, safe writes."""
+"""Readers and writers: declared schemas, missing columns, round trips, safe writes.
+
+Tables written here are made-up copies of the hand fixture.
+"""
 
 from __future__ import annotations
 
