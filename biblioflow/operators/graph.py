@@ -13,23 +13,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from biblioflow.session import new_work_path
+from biblioflow.operators.lookup import join_unique
+from biblioflow.session import materialize
 
 # Convergence is tested every CHECK_EVERY rounds: a test is a job of its own,
 # and an extra round past a fixed point changes nothing.
 CHECK_EVERY = 2
 
 
-def _cut(df: DataFrame, name: str = "graph_round") -> DataFrame:
-    """Write ``df`` as a table in the shared checkpoint folder and read it back.
-
-    One job computes the round; the next round starts from files, so its
-    lineage is one scan deep and a lost executor costs at most one round.
-    """
-    spark = df.sparkSession
-    path = new_work_path(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+def _cut(df: DataFrame) -> DataFrame:
+    return materialize(df, "graph_round")
 
 
 def both_directions(links: DataFrame, cols: list[str] | tuple[str, ...] = ()) -> DataFrame:
@@ -47,37 +40,32 @@ def node_degrees(links: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- connected components
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``(author, component)``: the smallest name of each node's component.
 
-    Min-label propagation with pointer jumping: each round every node takes
-    the smallest label among itself and its neighbours, then jumps to its
-    label's label.  Labels only decrease, and the loop stops when a round
-    changes none.
+    Each cycle has two rounds: every node takes the smallest label among
+    itself and its neighbours, then the label that its label's own node has.
+    Labels only decrease, and a cycle that changes none is the fixed point.
+    Before long most nodes carry the label of the giant component; the second
+    round joins such labels apart from the rest (``join_unique``).
     """
-    edges = both_directions(links).persist()
-    labels = _cut(nodes.select("author", F.col("author").alias("label"), F.col("author").alias("_before")))
-    for round_no in range(1, max_rounds + 1):
+    edges = _cut(both_directions(links))
+    labels = _cut(nodes.select("author", F.col("author").alias("label")))
+    while True:
         offered = edges.join(labels.select(F.col("author").alias("dst"), "label"), "dst").groupBy(
             F.col("src").alias("author")
         ).agg(F.min("label").alias("offer"))
-        spread = labels.join(offered, "author", "left").select(
-            "author", F.least("label", F.coalesce("offer", "label")).alias("label"), "_before"
-        )
-        lookup = spread.select(F.col("author").alias("_via"), F.col("label").alias("_jump"))
-        jumps = spread.join(lookup, spread["label"] == lookup["_via"], "left")
-        nxt = _cut(
-            jumps.select(
+        spread = _cut(
+            labels.join(offered, "author", "left").select(
                 "author",
-                F.least("label", F.coalesce("_jump", "label")).alias("label"),
-                F.col("_before"),
+                F.least("label", F.coalesce("offer", "label")).alias("label"),
+                (F.col("offer") < F.col("label")).alias("_lowered"),
             )
         )
-        labels = nxt.select("author", "label", F.col("label").alias("_before"))
-        if round_no % CHECK_EVERY == 0 and nxt.where(F.col("label") != F.col("_before")).limit(1).count() == 0:
-            break
-    edges.unpersist()
-    return labels.select("author", F.col("label").alias("component"))
+        if spread.where("_lowered").isEmpty():
+            return spread.select("author", F.col("label").alias("component"))
+        own = spread.select(F.col("author").alias("label"), F.col("label").alias("_jump"))
+        labels = _cut(join_unique(spread, own, "label").select("author", F.col("_jump").alias("label")))
 
 
 # ---------------------------------------------------------------- breadth-first distance

@@ -25,3 +25,26 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     out = F.broadcast(df) if n <= max_rows else df
     df._checked_for_broadcast = (max_rows, out)
     return out
+
+
+# A key counts as hot when it holds more than this share of all rows, so there
+# are never more hot keys than its inverse.
+HOT_SHARE = 0.001
+
+
+def join_unique(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Inner join of ``rows`` with a ``lookup`` that has each ``key`` once.
+
+    Rows with a hot key never meet in one task: the few lookup rows of the hot
+    keys (at most ``1 / HOT_SHARE``) are broadcast, the others are shuffled.
+    ``rows`` is read several times and should be a stored table.
+    """
+    n = rows.count()
+    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    hot = [r[0] for r in counts.where(F.col("_n") > n * HOT_SHARE).where(F.col("_n") > 1000).select(key).collect()]
+    if not hot:
+        return rows.join(lookup, key)
+    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    return rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key).unionByName(
+        rows.where(~is_hot).join(lookup.where(~is_hot), key)
+    )
