@@ -1,10 +1,10 @@
 """Exact duplicates of whole texts, safe for groups of any size.
 
 Equal texts are combined in three steps: within each input partition, then
-within salted groups of a digest, then across the salts.  Every step groups by
-the full content beside its digest, so texts that only share a digest stay
-apart, and a group of copies never meets in one task as more than one row
-for each salt.
+within salted groups of a digest, then across the salts.  Only digests with a
+large share of the rows need more than one salt.  Every step groups by the full
+content beside its digest, so texts that only share a digest stay apart, and
+a large group of copies meets in one task as one row for each salt.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from biblioflow.operators.lookup import join_unique
+from biblioflow.operators.lookup import hot_keys, join_unique
 from biblioflow.session import materialize
 
 SALTS = 16
@@ -40,24 +40,29 @@ def exact_groups(docs: DataFrame) -> DataFrame:
         F.length(F.coalesce("text", F.lit(""))).alias("n_chars"),
         without_white_space(F.col("text")).alias("content"),
     ).withColumn("text_sha256", F.sha2("content", 256))
+    # A second digest finds a row's group again, without its text.
+    group = F.concat("text_sha256", F.md5("content")).alias("group")
+    rows = materialize(content.select("doc_id", group), "text_digests")
     # ~id falls as id rises, without overflow.
     best = F.max(F.struct("n_chars", F.bitwise_not(F.col("doc_id")).alias("order"))).alias("best")
-    salted = (
-        content.withColumn("salt", F.spark_partition_id() % SALTS)
-        .groupBy("text_sha256", "salt", "content")
-        .agg(best, F.count(F.lit(1)).alias("n"))
-    )
-    # A second digest finds a row's group again, without its text.
-    groups = (
-        salted.groupBy("text_sha256", "content")
-        .agg(F.max("best").alias("best"), F.sum("n").alias("group_size"))
-        .select(
-            F.concat("text_sha256", F.md5("content")).alias("group"),
-            F.bitwise_not(F.col("best.order")).alias("keep_id"),
-            "group_size",
+    copies = F.count(F.lit(1)).alias("group_size")
+    hot = [g[:64] for g in hot_keys(rows, "group")]
+    if hot:
+        is_hot = F.col("text_sha256").isin(hot)
+        salted = (
+            content.where(is_hot)
+            .withColumn("salt", F.spark_partition_id() % SALTS)
+            .groupBy("text_sha256", "salt", "content")
+            .agg(best, copies)
         )
-    )
-    rows = materialize(content.select("doc_id", F.concat("text_sha256", F.md5("content")).alias("group")), "text_digests")
+        winners = salted.groupBy("text_sha256", "content").agg(
+            F.max("best").alias("best"), F.sum("group_size").alias("group_size")
+        )
+        content = content.where(~is_hot)
+        groups = content.groupBy("text_sha256", "content").agg(best, copies).unionByName(winners)
+    else:
+        groups = content.groupBy("text_sha256", "content").agg(best, copies)
+    groups = groups.select(group, F.bitwise_not(F.col("best.order")).alias("keep_id"), "group_size")
     return join_unique(rows, groups, "group").select(
         "doc_id",
         "keep_id",

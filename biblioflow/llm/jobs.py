@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from biblioflow.llm import exact_dedup, mixing, packing, simhash, toxicity
+from biblioflow.llm import exact_dedup, html_text, licences, mixing, packing, simhash, toxicity, warc
+from biblioflow.session import new_work_path
 
 
 def tokenizer_definition(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
@@ -57,3 +58,22 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
         "nearest",
     )
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages and list the records that the archive gives back."""
+    path = new_work_path(spark, "web_archive")
+    warc.write_archive(spark.read.parquet(f"{data_dir}/pages.parquet"), path)
+    return warc.read_archive(spark, path).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def find_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states."""
+    return licences.find_licences(spark.read.parquet(f"{data_dir}/documents.parquet"))
+
+
+def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract_text(spark.read.parquet(f"{data_dir}/pages.parquet"))
