@@ -32,6 +32,13 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
 HOT_SHARE = 0.001
 
 
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The values of ``key`` that hold more than ``HOT_SHARE`` of the rows (and over 1,000)."""
+    n = rows.count()
+    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > max(1000, n * HOT_SHARE))
+    return [r[0] for r in counts.where(F.col(key).isNotNull()).select(key).collect()]
+
+
 def join_unique(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """Inner join of ``rows`` with a ``lookup`` that has each ``key`` once.
 
@@ -39,9 +46,7 @@ def join_unique(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     keys (at most ``1 / HOT_SHARE``) are broadcast, the others are shuffled.
     ``rows`` is read several times and should be a stored table.
     """
-    n = rows.count()
-    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    hot = [r[0] for r in counts.where(F.col("_n") > n * HOT_SHARE).where(F.col("_n") > 1000).select(key).collect()]
+    hot = hot_keys(rows, key)
     if not hot:
         return rows.join(lookup, key)
     is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
