@@ -46,7 +46,7 @@ class WordTokenizer:
     add_special_tokens=False)``.  At most about ``remember`` words are kept.
     """
 
-    def __init__(self, definition: str, remember: int = 600_000):
+    def __init__(self, definition: str, remember: int = 250_000):
         from tokenizers import Tokenizer, pre_tokenizers
 
         self._exact = Tokenizer.from_str(definition)

@@ -220,7 +220,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         index, slope, start = shared.value
         # Copies, and all texts without telling terms, have equal vectors.
-        nearest = lru_cache(20_000)(index.nearest)
+        nearest = lru_cache(2_000)(index.nearest)
         for b in batches:
             scores, evidence = [], []
             for doc_id, terms, counts in zip(b["doc_id"], b["terms"], b["counts"], strict=True):
