@@ -10,6 +10,8 @@ recomputes one round, not the whole history.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,7 +73,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- breadth-first distance
 
 
-def bfs_distances(links: DataFrame, source: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def bfs_distances(links: DataFrame, source: DataFrame) -> DataFrame:
     """``(author, distance)`` of every node reachable from the one-row ``source``.
 
     Level-synchronous breadth-first search: each round expands the current
@@ -80,7 +82,7 @@ def bfs_distances(links: DataFrame, source: DataFrame, max_rounds: int = 10_000)
     edges = both_directions(links).persist()
     visited = _cut(source.select("author", F.lit(0).alias("distance")))
     frontier = visited
-    for level in range(1, max_rounds + 1):
+    for level in count(1):
         reached = frontier.join(edges, frontier["author"] == edges["src"]).select(
             F.col("dst").alias("author")
         ).distinct()
@@ -100,7 +102,6 @@ def weighted_pagerank(
     weighted_links: DataFrame,
     damping: float = 0.85,
     relative_error: float = 2e-5,
-    max_rounds: int = 1000,
 ) -> DataFrame:
     """``(author, score)``: PageRank over undirected links weighted by ``weight``.
 
@@ -125,12 +126,14 @@ def weighted_pagerank(
         .persist()
     )
     n, grand_total = totals.agg(F.count(F.lit(1)), F.sum("_total")).first()
+    if not n:
+        return totals.select(F.col("src").alias("author"), F.lit(0.0).alias("score"))
     scores = _cut(
         totals.select(
             F.col("src").alias("author"), (F.col("_total") / F.lit(grand_total)).alias("score"), "_total"
         )
     )
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         flow = transitions.join(scores.select(F.col("author").alias("src"), "score"), "src").groupBy(
             F.col("dst").alias("author")
         ).agg(F.sum(F.col("score") * F.col("p")).alias("inflow"))
@@ -211,7 +214,7 @@ def _h_index(values: DataFrame, key: str, value: str) -> DataFrame:
     return running.groupBy(key).agg(F.max(F.least(F.col(value), F.col("_ge"))).alias("h"))
 
 
-def core_numbers(links: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def core_numbers(links: DataFrame) -> DataFrame:
     """``(author, core)`` for every node with a link.
 
     Starting from the degree, nodes repeatedly take the h-index of their
@@ -223,7 +226,7 @@ def core_numbers(links: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """
     edges = both_directions(links).persist()
     core = _cut(node_degrees(links).select("author", F.col("degree").alias("core"), F.lit(True).alias("_lowered")))
-    for _ in range(max_rounds):
+    while True:
         lowered = core.where("_lowered").select(F.col("author").alias("dst"))
         todo = edges.join(lowered, "dst", "left_semi").select(F.col("src").alias("author")).distinct()
         values = core.select(F.col("author").alias("dst"), F.col("core").alias("v"))
@@ -250,25 +253,32 @@ def core_numbers(links: DataFrame, max_rounds: int = 10_000) -> DataFrame:
 # ---------------------------------------------------------------- communities
 
 
-def label_propagation(weighted_links: DataFrame, rounds: int = 10) -> DataFrame:
+def label_propagation(weighted_links: DataFrame) -> DataFrame:
     """``(author, community)`` by synchronous weighted label propagation.
 
-    Every node starts with its own name; each round it adopts the label with
-    the largest total link weight among its neighbours, ties to the smallest
-    label.  Runs a fixed number of rounds.
+    Every node starts with its own name.  Each round it adopts the label with
+    the largest total link weight among its neighbours, ties to the smallest;
+    its own label votes too, with the weight of its strongest link, so that two
+    partners cannot swap labels for ever.  Links weigh the same both ways, so
+    rounds end in one state or alternate between two, of which the smaller
+    label is taken.
     """
-    edges = both_directions(weighted_links, ["weight"]).persist()
-    labels = _cut(edges.select(F.col("src").alias("author")).distinct().withColumn("label", F.col("author")))
-    for _ in range(rounds):
-        votes = edges.join(labels.withColumnRenamed("author", "dst"), "dst").groupBy(
+    edges = both_directions(weighted_links, ["weight"])
+    own = edges.groupBy("src").agg(F.max("weight").alias("weight")).select("src", F.col("src").alias("dst"), "weight")
+    edges = _cut(edges.unionByName(own))
+    labels = _cut(own.select(F.col("src").alias("author"), F.col("src").alias("label"), F.lit(None).cast("string").alias("_last")))
+    while True:
+        votes = edges.join(labels.select(F.col("author").alias("dst"), "label"), "dst").groupBy(
             F.col("src").alias("author"), "label"
         ).agg(F.sum("weight").alias("_w"))
         best = votes.groupBy("author").agg(
             F.min(F.struct((-F.col("_w")).alias("neg"), F.col("label").alias("label"))).alias("_b")
         )
-        labels = _cut(best.select("author", F.col("_b.label").alias("label")))
-    edges.unpersist()
-    return labels.select("author", F.col("label").alias("community"))
+        before = labels.select("author", F.col("label").alias("_last"), F.col("_last").alias("_older"))
+        found = _cut(best.join(before, "author").select("author", F.col("_b.label").alias("label"), "_last", "_older"))
+        if found.where((F.col("label") != F.col("_last")) & ~F.col("label").eqNullSafe(F.col("_older"))).isEmpty():
+            return found.select("author", F.least("label", "_last").alias("community"))
+        labels = found.drop("_older")
 
 
 def with_group_size(df: DataFrame, group: str, size: str) -> DataFrame:

@@ -44,10 +44,9 @@ def zero_filled(
     """Counts over a fixed bucket list, with 0 where a bucket has no rows.
 
     ``counts`` must be keyed by ``keys``.  The bucket grid is a literal table of
-    fixed size and is broadcast; every bucket appears exactly once.
+    fixed size; every bucket appears exactly once.
     """
-    grid = F.broadcast(literal_table(spark, buckets, key_schema))
-    joined = counts.join(grid, keys, "right")
+    joined = literal_table(spark, buckets, key_schema).join(counts, keys, "left")
     return joined.select(*keys, F.coalesce(F.col(value), F.lit(0)).cast("bigint").alias(value))
 
 

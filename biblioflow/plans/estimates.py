@@ -8,7 +8,7 @@ per task, not one shuffle row per entry.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from biblioflow.functions.columns import team_size
@@ -69,21 +69,20 @@ SELECT author, share_est FROM (
 """
 
 
-def approx_team_size_quantiles(
-    articles: DataFrame, inproceedings: DataFrame, accuracy: int = 10_000
-) -> DataFrame:
+def approx_team_size_quantiles(articles: DataFrame, inproceedings: DataFrame) -> DataFrame:
     """``(source, decade, n_papers, median_est, p90_est)`` of authors per paper.
 
-    ``percentile_approx`` returns a value of the data whose rank is within
-    ``n / accuracy`` of the requested one.
+    Papers are counted by team size, so the value at the rank nearest to the
+    requested one is exact.  The windows hold one row for each size.
     """
     pubs = _bare(articles, inproceedings).where(F.col("decade").isNotNull())
-    q = F.percentile_approx(team_size("authors"), [0.5, 0.9], accuracy)
-    out = pubs.groupBy("source", "decade").agg(F.count(F.lit(1)).alias("n_papers"), q.alias("_q"))
-    return out.select(
-        "source",
-        "decade",
-        "n_papers",
-        F.col("_q")[0].cast("int").alias("median_est"),
-        F.col("_q")[1].cast("int").alias("p90_est"),
-    )
+    sizes = pubs.groupBy("source", "decade", team_size("authors").alias("size")).agg(F.count(F.lit(1)).alias("n"))
+    cell = Window.partitionBy("source", "decade")
+    upto = cell.orderBy("size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = sizes.withColumn("last_rank", F.sum("n").over(upto)).withColumn("n_papers", F.sum("n").over(cell))
+
+    def at(q: float) -> Column:
+        rank = F.greatest(F.lit(1), F.round(F.lit(q) * F.col("n_papers")))
+        return F.min(F.when(F.col("last_rank") >= rank, F.col("size"))).cast("int")
+
+    return ranked.groupBy("source", "decade", "n_papers").agg(at(0.5).alias("median_est"), at(0.9).alias("p90_est"))

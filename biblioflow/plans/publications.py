@@ -133,10 +133,8 @@ def journal_share_by_decade(articles: DataFrame, inproceedings: DataFrame) -> Da
         F.count_if(F.col("source") == INPROCEEDINGS_SOURCE).alias("n_inproceedings"),
     )
     spark = articles.sparkSession
-    grid = F.broadcast(
-        literal_table(spark, [(d,) for d in decade_labels()], StructType([StructField("decade", StringType())]))
-    )
-    filled = counts.join(grid, ["decade"], "right").select(
+    grid = literal_table(spark, [(d,) for d in decade_labels()], StructType([StructField("decade", StringType())]))
+    filled = grid.join(counts, ["decade"], "left").select(
         "decade",
         F.coalesce("n_article", F.lit(0)).cast("bigint").alias("n_article"),
         F.coalesce("n_inproceedings", F.lit(0)).cast("bigint").alias("n_inproceedings"),

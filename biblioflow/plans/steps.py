@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from biblioflow.functions.columns import decade_label, parse_year
+from biblioflow.functions.columns import decade_label, parse_year, team_size
 from biblioflow.operators.classify import with_venue_area
 from biblioflow.operators.coauthors import decade_links, mirrored, unordered_pairs
 from biblioflow.operators.publications import author_entries, publications
@@ -167,7 +167,7 @@ def count_by_author(articles: DataFrame, inproceedings: DataFrame) -> DataFrame:
 def sum_by_key(articles: DataFrame, inproceedings: DataFrame) -> DataFrame:
     """``(source, decade, n_entries)``: author entries summed per collection and decade."""
     pubs = _pubs(articles, inproceedings).where(F.col("decade").isNotNull())
-    sizes = pubs.select("source", "decade", F.coalesce(F.size(F.filter("authors", lambda a: a.isNotNull())), F.lit(0)).alias("k"))
+    sizes = pubs.select("source", "decade", team_size("authors").alias("k"))
     return sizes.groupBy("source", "decade").agg(F.sum("k").cast("bigint").alias("n_entries"))
 
 

@@ -72,9 +72,9 @@ def latest_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
     return versions[-1] if versions else None
 
 
-def write_version(df: DataFrame, root: str, version: int) -> str:
-    """Write ``df`` as snapshot ``version`` into a fresh folder under ``root``."""
-    path = f"{root.rstrip('/')}/v{version:012d}-{uuid.uuid4().hex}"
+def write_version(df: DataFrame, root: str, version: int, owner: str) -> str:
+    """Write ``df`` as snapshot ``version`` of the query ``owner`` into a fresh folder under ``root``."""
+    path = f"{root.rstrip('/')}/v{version:012d}-{owner}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return path
 

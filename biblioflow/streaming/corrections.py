@@ -101,21 +101,28 @@ def _versioned_sink(spark: SparkSession, root: str, schema: StructType, merge):
 
     The batch's changed rows are first staged as files, which cuts the
     streaming lineage and lets the merge run as a plain batch plan.  A batch
-    whose snapshot is already committed (a replay after a restart) is
-    skipped: the committed snapshot already holds its effect.
+    whose snapshot is already committed (a replay after a restart) is only read
+    through, which commits its state: the snapshot already holds its effect.
+    Snapshots carry the id of the query, which lives in its checkpoint; a root
+    that another checkpoint wrote is refused before anything is lost.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
+        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        owner = query.replace("-", "")
         committed = committed_versions(spark, root)
+        if strange := [path for v, path in committed if v and f"-{owner}-" not in path.rsplit("/", 1)[1]]:
+            raise ValueError(f"{strange[-1]} was written with another checkpoint: restart with that one, or use a new root")
         if any(v >= version for v, _ in committed):
+            batch.write.format("noop").mode("overwrite").save()
             return
         older = [path for v, path in committed if v < version]
         previous = spark.read.schema(schema).parquet(older[-1]) if older else spark.createDataFrame([], schema)
         staged = f"{root.rstrip('/')}/_batches/b{batch_id:012d}-{uuid.uuid4().hex}"
         batch.write.parquet(staged)
         changed = spark.read.schema(batch.schema).parquet(staged)
-        write_version(merge(previous, changed), root, version)
+        write_version(merge(previous, changed), root, version, owner)
 
     return publish
 
@@ -191,7 +198,7 @@ def apply_updates(
     spark = updates.sparkSession
     schema = labelled.schema
     if latest_version(spark, table_root) is None:
-        write_version(labelled, table_root, 0)
+        write_version(labelled, table_root, 0, "start")
 
     def merge(prev: DataFrame, batch: DataFrame) -> DataFrame:
         return apply_corrections(prev, batch.select("_id", "area")).select(*schema.fieldNames())

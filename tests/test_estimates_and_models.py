@@ -67,7 +67,7 @@ def test_team_size_quantiles_are_valid_ranks(spark, data):
         assert got[k].n_papers == n
         for q, v in ((0.5, got[k].median_est), (0.9, got[k].p90_est)):
             # Small cells may have no integer rank within 0.01 n of q n; the nearest ranks count then.
-            slack = max(0.01 * n, 1.0)
+            slack = max(0.01 * n, min(abs(r - q * n) for r in range(1, n + 1))) + 1e-9
             ok = [r for r in range(1, n + 1) if abs(r - q * n) <= slack and sizes[r - 1] == v]
             assert ok, (k, q, v)
 

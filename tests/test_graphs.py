@@ -6,6 +6,7 @@ import pytest
 
 import brute
 import fixtures
+from biblioflow.operators import graph
 from biblioflow.plans import graphs, similarity
 from biblioflow.sources.readers import Bibliography
 
@@ -142,3 +143,16 @@ def test_title_near_duplicates_on_made_up_titles(spark):
     assert got == brute.near_duplicates(list(titles.items()))
     assert got[("p1", "p2")] == pytest.approx(6 / 7)
     assert ("p1", "p3") not in got
+
+
+def test_partners_and_stars_are_one_community(spark):
+    links = [("a", "b", 1), ("hub", "p", 2), ("hub", "q", 2), ("hub", "r", 1)]
+    table = spark.createDataFrame(links, "author_a string, author_b string, weight long")
+    got = {r.author: r.community for r in graph.label_propagation(table).collect()}
+    assert got["a"] == got["b"]
+    assert len({got[n] for n in ("hub", "p", "q", "r")}) == 1
+
+
+def test_pagerank_without_links_is_empty(spark):
+    none = spark.createDataFrame([], "author_a string, author_b string, weight long")
+    assert graph.weighted_pagerank(none).count() == 0
