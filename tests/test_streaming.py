@@ -56,6 +56,26 @@ def test_latest_areas_over_many_batches_with_restart(spark, tables):
     assert normalise(got.collect()) == normalise(expected.collect())
 
 
+def test_restart_after_a_kill_and_with_a_strange_checkpoint(spark, tables):
+    folder = write_arrivals(tables.path("area_updates"), 3)
+    work = tempfile.mkdtemp(prefix="bf-killed-")
+
+    def start(checkpoint):
+        stream = read_stream(spark, folder, schemas.AREA_UPDATES, max_files_per_trigger=1)
+        run(corrections.latest_areas(stream, f"{work}/table", checkpoint))
+
+    start(f"{work}/cp")
+    # As if stopped after the last snapshot was stored, before the checkpoint said so.
+    for name in ("2", ".2.crc"):
+        os.remove(f"{work}/cp/commits/{name}")
+    start(f"{work}/cp")
+    expected = normalise(feed.winning_corrections(tables.area_updates).collect())
+    assert normalise(corrections.read_latest_areas(spark, f"{work}/table").collect()) == expected
+    with pytest.raises(Exception, match="another checkpoint"):
+        start(f"{work}/other")
+    assert normalise(corrections.read_latest_areas(spark, f"{work}/table").collect()) == expected
+
+
 def test_dedupe_across_batches_writes_each_event_once(spark, tables):
     folder = write_arrivals(tables.path("area_updates"), 5)
     work = tempfile.mkdtemp(prefix="bf-dedupe-")
