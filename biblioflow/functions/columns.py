@@ -54,18 +54,18 @@ def is_bad_year(c: Column | str) -> Column:
     return c.isNotNull() & ~is_whole_number_text(c)
 
 
-def decade_label(year: Column | str) -> Column:
-    """1950..2019 to '1950s'..'2010s'; any other year, or none, to null."""
+def decade_label(year: Column | str, first: int = FIRST_DECADE_YEAR, last: int = LAST_DECADE_YEAR) -> Column:
+    """Years from ``first`` to ``last`` to '1950s', '1960s' and so on; any other year, or none, to null."""
     y = _col(year)
     return F.when(
-        y.between(FIRST_DECADE_YEAR, LAST_DECADE_YEAR),
+        y.between(first, last),
         F.concat(F.floor(y / 10).cast("string"), F.lit("0s")),
     )
 
 
-def decade_labels() -> list[str]:
-    """The seven decade labels in ascending order."""
-    return [f"{y}s" for y in range(FIRST_DECADE_YEAR, LAST_DECADE_YEAR + 1, 10)]
+def decade_labels(first: int = FIRST_DECADE_YEAR, last: int = LAST_DECADE_YEAR) -> list[str]:
+    """The labels of the decades from ``first`` to ``last``, in ascending order."""
+    return [f"{y}s" for y in range(first - first % 10, last + 1, 10)]
 
 
 def named_authors(authors: Column | str) -> Column:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from biblioflow.operators import classify
 from biblioflow.operators.classify import with_venue_area
@@ -34,7 +35,7 @@ from biblioflow.session import new_work_path
 from biblioflow.sources import schemas
 from biblioflow.sources.readers import Bibliography
 from biblioflow.sources.sinks import write_table
-from biblioflow.sources.streams import read_stream
+from biblioflow.sources.streams import read_stream, replace_table
 from biblioflow.streaming import corrections, paper_counts
 
 log = logging.getLogger(__name__)
@@ -121,31 +122,39 @@ def load_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return _tables(spark, data_dir).articles
 
 
-def _stored(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as a fresh table under the checkpoint folder and read it back."""
-    path = write_table(df, new_work_path(spark, name), partition_by=partition_by)
+def _stored(
+    spark: SparkSession, df: DataFrame, name: str, output: str | None = None, partition_by: list[str] | None = None
+) -> DataFrame:
+    """Make ``df`` the table at ``output`` (default: a new one under the checkpoint folder) and read it back."""
+    path = replace_table(df, output or new_work_path(spark, name), partition_by)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def assign_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+def together(df: DataFrame, *cols: str) -> DataFrame:
+    """Bring rows with equal ``cols`` together for few files per folder; Spark splits large groups again."""
+    return df.hint("rebalance", *[F.col(c) for c in cols])
+
+
+def assign_areas(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     t = _tables(spark, data_dir)
-    return _stored(spark, with_venue_area(t.inproceedings, t.venue_areas), "assign_areas")
+    return _stored(spark, with_venue_area(t.inproceedings, t.venue_areas), "assign_areas", output)
 
 
-def reset_area(spark: SparkSession, data_dir: str) -> DataFrame:
+def reset_area(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     t = _tables(spark, data_dir)
-    return _stored(spark, classify.reset_area(t.inproceedings), "reset_area")
+    return _stored(spark, classify.reset_area(t.inproceedings), "reset_area", output)
 
 
-def apply_area_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_area_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     t = _tables(spark, data_dir)
     _stored(spark, feed.orphan_area_updates(t.area_updates, t.inproceedings), "orphan_area_updates")
-    return _stored(spark, feed.apply_area_updates(t.inproceedings, t.venue_areas, t.area_updates), "apply_area_updates")
+    return _stored(spark, feed.apply_area_updates(t.inproceedings, t.venue_areas, t.area_updates), "apply_area_updates", output)
 
 
-def export_papers_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_papers_by_area(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     t = _tables(spark, data_dir)
-    return _stored(spark, exports.papers_with_decade(t.inproceedings, t.venue_areas), "papers_by_area", ["area", "decade"])
+    papers = together(exports.papers_with_decade(t.inproceedings, t.venue_areas), "area", "decade")
+    return _stored(spark, papers, "papers_by_area", output, ["area", "decade"])
 
 
 def quarantine_bad_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -469,7 +478,7 @@ def predict_unknown_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def venue_topic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
-    return learning.venue_topic_clusters(t.inproceedings, t.venue_areas)
+    return learning.venue_topic_clusters(t.inproceedings)
 
 
 # ---------------------------------------------------------------- the whole report

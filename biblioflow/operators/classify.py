@@ -45,6 +45,26 @@ def with_venue_area(papers: DataFrame, venue_areas: DataFrame, column: str = "ar
     )
 
 
+def with_area(papers: DataFrame, venue_areas: DataFrame | None, *cols: str) -> DataFrame:
+    """``(*cols, area)``: the venue's area, or without a taxonomy the one stored on the paper.
+
+    Stored areas are taken as they are, so reports over corrected papers show
+    the corrections.
+    """
+    if venue_areas is None:
+        return papers.select(*cols, "area")
+    return with_venue_area(papers.select("booktitle", *cols), venue_areas).select(*cols, "area")
+
+
+def papers_of_areas(papers: DataFrame, venue_areas: DataFrame | None, areas, *cols: str) -> DataFrame:
+    """``(*cols, area)`` of the papers in ``areas``, which must not hold ``Unknown`` if a taxonomy is given."""
+    if venue_areas is None:
+        return papers.where(F.col("area").isin(list(areas))).select(*cols, "area")
+    venues = taxonomy_lookup(venue_areas, areas)
+    found = papers.select("booktitle", *cols).join(venues, F.col("booktitle") == F.col("_venue"))
+    return found.select(*cols, F.col("_venue_area").alias("area"))
+
+
 def reset_area(papers: DataFrame, value: str = UNKNOWN_AREA, column: str = "area") -> DataFrame:
     """Store one constant area on every paper, keeping all other columns."""
     base = papers.drop(column) if column in papers.columns else papers

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from biblioflow.functions.columns import decade_label, parse_year
+from biblioflow.functions.columns import FIRST_DECADE_YEAR, LAST_DECADE_YEAR, decade_label, parse_year
 from biblioflow.operators.classify import with_venue_area
 from biblioflow.sources.schemas import ARTICLE, INPROCEEDINGS_SOURCE
 
@@ -26,13 +26,14 @@ def publications(
     inproceedings: DataFrame,
     venue_areas: DataFrame | None = None,
     extra: tuple[str, ...] = (),
+    years: tuple[int, int] = (FIRST_DECADE_YEAR, LAST_DECADE_YEAR),
 ) -> DataFrame:
     """Both collections as ``(source, _id, area, year, decade, authors, *extra)``.
 
     ``area`` is null for articles.  Conference papers are classified from
     ``venue_areas`` when it is given; otherwise their stored ``area`` is used
     as it is (or null when they have none).  ``year`` is the parsed integer
-    year and ``decade`` its label.  Columns named in ``extra`` must exist in
+    year and ``decade`` its label, null outside ``years``.  Columns named in ``extra`` must exist in
     both inputs and are carried along.
     """
     if venue_areas is not None:
@@ -51,7 +52,7 @@ def publications(
             *[F.col(c) for c in extra],
         )
         return parsed.select(
-            "source", "_id", "area", "year", decade_label("year").alias("decade"), "authors", *extra
+            "source", "_id", "area", "year", decade_label("year", *years).alias("decade"), "authors", *extra
         )
 
     return shape(articles, ARTICLE, F.lit(None).cast("string")).unionByName(
@@ -59,6 +60,14 @@ def publications(
     )
 
 
+def bare_publications(
+    articles: DataFrame, inproceedings: DataFrame, years: tuple[int, int] = (FIRST_DECADE_YEAR, LAST_DECADE_YEAR)
+) -> DataFrame:
+    """Publications read without the columns that only areas and venues need."""
+    cols = ["_id", "year", "authors"]
+    return publications(articles.select(*cols), inproceedings.select(*cols), years=years)
+
+
 def author_entries(df: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """One row per non-null author entry: ``(*keep, position, author)``.
 

@@ -14,7 +14,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from biblioflow.functions.columns import decade_label, distinct_names, parse_year
 from biblioflow.functions.text import name_key
 from biblioflow.operators.classify import taxonomy_lookup
-from biblioflow.operators.publications import author_entries, publications
+from biblioflow.operators.publications import author_entries, bare_publications
 from biblioflow.operators.ranking import top_k_per_group, zero_filled
 from biblioflow.plans.reports import areas_by_author, named_area_entries
 from biblioflow.plans.sql_common import WITH_PUBS
@@ -23,13 +23,9 @@ from biblioflow.sources.schemas import ARTICLE, NAMED_AREAS
 _NAMED_SQL = "('Database', 'Theory', 'Systems', 'ML-AI')"
 
 
-def _bare(articles: DataFrame, inproceedings: DataFrame) -> DataFrame:
-    return publications(articles.select("_id", "year", "authors"), inproceedings.select("_id", "year", "authors"))
-
-
 def paper_authors(articles: DataFrame, inproceedings: DataFrame) -> DataFrame:
     """``(source, _id, year, decade, author, n_names)``: each distinct name of each paper once."""
-    pubs = _bare(articles, inproceedings).select(
+    pubs = bare_publications(articles, inproceedings).select(
         "source", "_id", "year", "decade", distinct_names("authors").alias("names")
     )
     return pubs.select(
@@ -208,7 +204,7 @@ SELECT area, CAST(r AS INTEGER) AS rank, author, n_papers FROM (
 
 def top_authors_per_decade(articles: DataFrame, inproceedings: DataFrame, k: int = 10) -> DataFrame:
     """``(decade, rank, author, n_papers)``: the ``k`` authors with most entries in each decade."""
-    pubs = _bare(articles, inproceedings).where(F.col("decade").isNotNull())
+    pubs = bare_publications(articles, inproceedings).where(F.col("decade").isNotNull())
     counts = author_entries(pubs, ["decade"]).groupBy("decade", "author").agg(
         F.count(F.lit(1)).alias("n_papers")
     )
@@ -229,7 +225,7 @@ SELECT decade, CAST(r AS INTEGER) AS rank, author, n_papers FROM (
 
 def first_author_counts(articles: DataFrame, inproceedings: DataFrame) -> DataFrame:
     """``(author, n_first, n_first_journal)``: papers headed by each name."""
-    pubs = _bare(articles, inproceedings)
+    pubs = bare_publications(articles, inproceedings)
     first = pubs.select("source", F.get(F.col("authors"), 0).alias("author")).where(F.col("author").isNotNull())
     return first.groupBy("author").agg(
         F.count(F.lit(1)).alias("n_first"),
@@ -288,7 +284,7 @@ FROM paper_names GROUP BY author
 
 def new_authors_per_year(articles: DataFrame, inproceedings: DataFrame) -> DataFrame:
     """``(year, n_new_authors)``: authors counted in the year of their first dated paper."""
-    entries = author_entries(_bare(articles, inproceedings).where(F.col("year").isNotNull()), ["year"])
+    entries = author_entries(bare_publications(articles, inproceedings).where(F.col("year").isNotNull()), ["year"])
     first = entries.groupBy("author").agg(F.min("year").alias("year"))
     return first.groupBy("year").agg(F.count(F.lit(1)).alias("n_new_authors"))
 
@@ -308,7 +304,7 @@ def author_name_variants(articles: DataFrame, inproceedings: DataFrame) -> DataF
     Entries are counted per raw name first; the key is computed once per
     distinct name; variant counts per key are aggregated and joined back.
     """
-    entries = author_entries(_bare(articles, inproceedings))
+    entries = author_entries(bare_publications(articles, inproceedings))
     per_name = entries.groupBy(F.col("author").alias("name")).agg(F.count(F.lit(1)).alias("n_entries"))
     keyed = per_name.withColumn("name_key", name_key(F.col("name")))
     shared = keyed.groupBy("name_key").agg(F.count(F.lit(1)).alias("n_variants")).where(

@@ -10,19 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from biblioflow.operators.coauthors import decade_links, degree, distinct_links, mirrored, unordered_pairs
-from biblioflow.operators.publications import publications
+from biblioflow.operators.publications import bare_publications
 from biblioflow.operators.ranking import top_k
 from biblioflow.plans.authors import paper_authors
 from biblioflow.plans.sql_common import WITH_PUBS
 
 
-def _bare(articles: DataFrame, inproceedings: DataFrame) -> DataFrame:
-    return publications(articles.select("_id", "year", "authors"), inproceedings.select("_id", "year", "authors"))
-
-
 def coauthor_edges(articles: DataFrame, inproceedings: DataFrame) -> DataFrame:
     """``(author, coauthor, decade)``: distinct directed edges per decade, both directions."""
-    links = decade_links(_bare(articles, inproceedings))
+    links = decade_links(bare_publications(articles, inproceedings))
     return mirrored(links, ["decade"]).select("author", "coauthor", "decade")
 
 
@@ -35,22 +31,18 @@ SELECT author_b, author_a, decade FROM links WHERE decade IS NOT NULL
 
 def collaborator_growth(articles: DataFrame, inproceedings: DataFrame) -> DataFrame:
     """``(author, decade, n_collaborators, prev_collaborators, change)``."""
-    deg = degree(decade_links(_bare(articles, inproceedings)), ["decade"])
-    start = F.substring("decade", 1, 4).cast("int")
-    prev = deg.select(
-        "author",
-        F.concat((start + 10).cast("string"), F.lit("s")).alias("decade"),
-        F.col("n_collaborators").alias("prev_collaborators"),
+    deg = degree(decade_links(bare_publications(articles, inproceedings)), ["decade"])
+    following = F.concat((F.substring("decade", 1, 4).cast("int") + 10).cast("string"), F.lit("s"))
+    n, zero = F.col("n_collaborators"), F.lit(0).cast("bigint")
+    # Each count stands in its own decade and, as the previous one, in the next.
+    both = F.array(
+        F.struct(F.col("decade"), n.alias("now"), zero.alias("before")),
+        F.struct(following.alias("decade"), zero.alias("now"), n.alias("before")),
     )
-    joined = deg.join(prev, ["author", "decade"], "left")
-    prev_n = F.coalesce("prev_collaborators", F.lit(0)).cast("bigint")
-    return joined.select(
-        "author",
-        "decade",
-        "n_collaborators",
-        prev_n.alias("prev_collaborators"),
-        (F.col("n_collaborators") - prev_n).alias("change"),
+    by_decade = deg.select("author", F.inline(both)).groupBy("author", "decade").agg(
+        F.max("now").alias("n_collaborators"), F.max("before").alias("prev_collaborators")
     )
+    return by_decade.where(n > 0).withColumn("change", n - F.col("prev_collaborators"))
 
 
 COLLABORATOR_GROWTH_SQL = WITH_PUBS + """,
@@ -74,7 +66,7 @@ def coauthor_pair_strength(articles: DataFrame, inproceedings: DataFrame) -> Dat
     Each paper yields each of its pairs once, and ``(source, _id)`` is unique,
     so counting pair rows counts distinct shared papers without a distinct step.
     """
-    pairs = unordered_pairs(_bare(articles, inproceedings), ["year"])
+    pairs = unordered_pairs(bare_publications(articles, inproceedings), ["year"])
     return pairs.groupBy("author_a", "author_b").agg(
         F.count(F.lit(1)).alias("n_papers"),
         F.min("year").alias("first_year"),
@@ -92,7 +84,7 @@ GROUP BY 1, 2
 
 def top_coauthor_pairs(articles: DataFrame, inproceedings: DataFrame, k: int = 100) -> DataFrame:
     """``(rank, author_a, author_b, n_papers)``: the ``k`` pairs sharing most papers."""
-    pairs = unordered_pairs(_bare(articles, inproceedings))
+    pairs = unordered_pairs(bare_publications(articles, inproceedings))
     counts = pairs.groupBy("author_a", "author_b").agg(F.count(F.lit(1)).alias("n_papers"))
     best = top_k(counts, [F.desc("n_papers"), F.asc("author_a"), F.asc("author_b")], k, rank="rank")
     return best.select("rank", "author_a", "author_b", "n_papers")
@@ -110,7 +102,7 @@ SELECT CAST(row_number() OVER (ORDER BY n_papers DESC, author_a, author_b) AS IN
 
 def coauthor_degree_all_time(articles: DataFrame, inproceedings: DataFrame) -> DataFrame:
     """``(author, n_coauthors, n_papers)`` for every name, solo writers with 0 co-authors."""
-    pubs = _bare(articles, inproceedings)
+    pubs = bare_publications(articles, inproceedings)
     deg = degree(distinct_links(pubs), (), "n_coauthors")
     papers = paper_authors(articles, inproceedings).groupBy("author").agg(F.count(F.lit(1)).alias("n_papers"))
     joined = papers.join(deg, "author", "left")

@@ -12,14 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from biblioflow.functions.columns import team_size
-from biblioflow.operators.publications import author_entries, publications
+from biblioflow.operators.publications import author_entries, bare_publications
 from biblioflow.plans.sql_common import WITH_PUBS
 
 
-def _bare(articles: DataFrame, inproceedings: DataFrame) -> DataFrame:
-    return publications(articles.select("_id", "year", "authors"), inproceedings.select("_id", "year", "authors"))
-
-
 def approx_distinct_authors_per_decade(
     articles: DataFrame, inproceedings: DataFrame, rsd: float = 0.01
 ) -> DataFrame:
@@ -27,7 +23,7 @@ def approx_distinct_authors_per_decade(
 
     ``rsd`` is the relative standard deviation of the estimate (1% by default).
     """
-    pubs = _bare(articles, inproceedings).where(F.col("decade").isNotNull())
+    pubs = bare_publications(articles, inproceedings).where(F.col("decade").isNotNull())
     entries = author_entries(pubs, ["source", "decade"])
     return entries.groupBy("source", "decade").agg(
         F.approx_count_distinct("author", rsd).cast("double").alias("n_authors_est")
@@ -50,7 +46,7 @@ def approx_heavy_authors(
     cut sits midway between ``max_missed_share`` and ``min_share``, so every
     name at or above ``min_share`` is kept and none below ``max_missed_share``.
     """
-    counts = author_entries(_bare(articles, inproceedings)).groupBy("author").agg(
+    counts = author_entries(bare_publications(articles, inproceedings)).groupBy("author").agg(
         F.count(F.lit(1)).alias("n")
     )
     total = counts.agg(F.sum("n").alias("_total")).withColumn("_one", F.lit(1))
@@ -75,7 +71,7 @@ def approx_team_size_quantiles(articles: DataFrame, inproceedings: DataFrame) ->
     Papers are counted by team size, so the value at the rank nearest to the
     requested one is exact.  The windows hold one row for each size.
     """
-    pubs = _bare(articles, inproceedings).where(F.col("decade").isNotNull())
+    pubs = bare_publications(articles, inproceedings).where(F.col("decade").isNotNull())
     sizes = pubs.groupBy("source", "decade", team_size("authors").alias("size")).agg(F.count(F.lit(1)).alias("n"))
     cell = Window.partitionBy("source", "decade")
     upto = cell.orderBy("size").rowsBetween(Window.unboundedPreceding, Window.currentRow)

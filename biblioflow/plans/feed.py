@@ -53,6 +53,15 @@ SELECT _id, update_id, area, updated_at, n_updates FROM (
 """
 
 
+def latest_areas(area_updates: DataFrame) -> DataFrame:
+    """``(_id, area)`` of each paper id's winning correction.
+
+    Redelivered copies cannot change a maximum, so they need no removal first.
+    """
+    winner = F.max(F.struct("updated_at", "update_id", "area")).alias("w")
+    return area_updates.groupBy("_id").agg(winner).select("_id", "w.area")
+
+
 def update_feed_redeliveries(area_updates: DataFrame) -> DataFrame:
     """``(update_id, n_copies)`` for events delivered more than once."""
     counts = area_updates.groupBy("update_id").agg(F.count(F.lit(1)).alias("n_copies"))
@@ -111,7 +120,7 @@ def correction_disagreements(
 ) -> DataFrame:
     """``(venue_area, corrected_area, n_papers)``: winner area against venue area per paper."""
     labelled = with_venue_area(inproceedings.select("_id", "booktitle"), venue_areas, "venue_area")
-    winners = winning_corrections(area_updates).select("_id", F.col("area").alias("corrected_area"))
+    winners = latest_areas(area_updates).withColumnRenamed("area", "corrected_area")
     joined = labelled.join(winners, "_id", "inner")
     return joined.groupBy("venue_area", "corrected_area").agg(F.count(F.lit(1)).alias("n_papers"))
 
@@ -146,7 +155,7 @@ def apply_area_updates(
 ) -> DataFrame:
     """Labelled conference papers with the feed's winning corrections applied."""
     labelled = with_venue_area(inproceedings, venue_areas)
-    return apply_corrections(labelled, winning_corrections(area_updates))
+    return apply_corrections(labelled, latest_areas(area_updates))
 
 
 APPLY_AREA_UPDATES_SQL = f"""

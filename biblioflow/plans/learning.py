@@ -1,4 +1,4 @@
-"""Area prediction from titles, and venue topics built on it.
+"""Area prediction from titles, and venues grouped by title words.
 
 Conference papers at taxonomy venues carry their venue's area; a multinomial
 naive Bayes model on hashed title words (Spark ML) learns the areas and
@@ -12,13 +12,16 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import IDF, HashingTF, IndexToString, Normalizer, StringIndexer
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from biblioflow.operators.classify import taxonomy_lookup
 from biblioflow.plans.similarity import title_words
+from biblioflow.session import materialize
 from biblioflow.sources.schemas import NAMED_AREAS
 
 
@@ -69,6 +72,7 @@ def fit_area_model(
     The reported accuracy is measured on the withheld part; the returned
     model is then refitted on every labelled paper.
     """
+    labelled = materialize(labelled, "labelled_titles")
     train, test = labelled.randomSplit([1 - held_out_fraction, held_out_fraction], seed)
     trial = _pipeline(num_features, smoothing).fit(train)
     scored = trial.transform(test)
@@ -92,27 +96,29 @@ def predict_unknown_areas(inproceedings: DataFrame, venue_areas: DataFrame) -> t
     return predict_areas(model.model, unclassified_titles(inproceedings, venue_areas)), model
 
 
-def venue_topic_clusters(inproceedings: DataFrame, venue_areas: DataFrame) -> DataFrame:
-    """``(booktitle, topic, topic_share, n_papers)``: each venue's dominant title topic.
+def venue_topic_clusters(
+    inproceedings: DataFrame, topics: int = 8, num_features: int = 1024, seed: int = 7
+) -> DataFrame:
+    """``(booktitle, topic, n_papers)``: venues grouped by the words of their papers' titles.
 
-    Every titled paper is assigned an area topic by the title classifier
-    (papers at taxonomy venues are assigned by prediction too, so the topic
-    reflects the words, not the venue label); venues are then grouped by the
-    topic most of their papers take, with the share of papers in it.
+    A venue is the sum of its titles' hashed word counts, weighted down for
+    words that many venues use and scaled to length 1; k-means groups these
+    vectors.  ``topic`` numbers the groups.  Papers without a title or a venue
+    are left out; without any others there are no rows.
     """
-    model = fit_area_model(labelled_titles(inproceedings, venue_areas)).model
-    papers = inproceedings.where(F.col("title").isNotNull() & F.col("booktitle").isNotNull()).select(
-        "_id", "booktitle", title_words(F.col("title")).alias("words")
+    titled = inproceedings.where(F.col("title").isNotNull() & F.col("booktitle").isNotNull()).select(
+        "booktitle", title_words(F.col("title")).alias("words")
     )
-    topics = predict_areas(model, papers.select("_id", "words")).join(papers.select("_id", "booktitle"), "_id")
-    counts = topics.groupBy("booktitle", "predicted_area").agg(F.count(F.lit(1)).alias("n"))
-    per_venue = counts.groupBy("booktitle").agg(
-        F.min(F.struct((-F.col("n")).alias("neg"), F.col("predicted_area").alias("topic"))).alias("_best"),
-        F.sum("n").alias("n_papers"),
-    )
-    return per_venue.select(
-        "booktitle",
-        F.col("_best.topic").alias("topic"),
-        (-F.col("_best.neg") / F.col("n_papers")).cast("double").alias("topic_share"),
-        F.col("n_papers").cast("bigint").alias("n_papers"),
+    counted = HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features).transform(titled)
+    venues = materialize(
+        counted.groupBy("booktitle").agg(Summarizer.sum(F.col("tf")).alias("tf"), F.count(F.lit(1)).alias("n_papers")),
+        "venue_words",
     )
+    if venues.isEmpty():
+        return venues.select("booktitle", F.lit(0).alias("topic"), "n_papers")
+    stages = [
+        IDF(inputCol="tf", outputCol="weighted"),
+        Normalizer(inputCol="weighted", outputCol="features"),
+        KMeans(k=topics, seed=seed, predictionCol="topic"),
+    ]
+    return Pipeline(stages=stages).fit(venues).transform(venues).select("booktitle", "topic", "n_papers")

@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from biblioflow.functions.columns import decade_label, decade_labels, parse_year, team_size
 from biblioflow.operators.classify import with_venue_area
-from biblioflow.operators.publications import author_entries, publications
+from biblioflow.operators.publications import author_entries, bare_publications, publications
 from biblioflow.operators.ranking import literal_table, zero_filled
 from biblioflow.plans.sql_common import WITH_PUBS, YEAR_OF_INPROCEEDINGS
 from biblioflow.sources.schemas import ALL_AREAS, ARTICLE, INPROCEEDINGS_SOURCE
@@ -16,10 +16,6 @@ from biblioflow.sources.schemas import ALL_AREAS, ARTICLE, INPROCEEDINGS_SOURCE
 _DECADES_SQL = "(VALUES ('1950s'), ('1960s'), ('1970s'), ('1980s'), ('1990s'), ('2000s'), ('2010s')) d(decade)"
 
 
-def _bare(articles: DataFrame, inproceedings: DataFrame) -> DataFrame:
-    return publications(articles.select("_id", "year", "authors"), inproceedings.select("_id", "year", "authors"))
-
-
 def unified_publications(articles: DataFrame, inproceedings: DataFrame, venue_areas: DataFrame) -> DataFrame:
     """``(source, _id, area, year, decade, authors)`` for every paper of both collections."""
     return publications(articles, inproceedings, venue_areas)
@@ -44,7 +40,7 @@ SELECT source, _id, CAST(position AS INTEGER) AS position, author, area, year, d
 
 def papers_per_year(articles: DataFrame, inproceedings: DataFrame) -> DataFrame:
     """``(source, year, n_papers)`` for every year that occurs, null year included."""
-    return _bare(articles, inproceedings).groupBy("source", "year").agg(F.count(F.lit(1)).alias("n_papers"))
+    return bare_publications(articles, inproceedings).groupBy("source", "year").agg(F.count(F.lit(1)).alias("n_papers"))
 
 
 PAPERS_PER_YEAR_SQL = WITH_PUBS + """
@@ -92,7 +88,7 @@ GROUP BY g.area, g.decade
 
 def papers_by_team_size(articles: DataFrame, inproceedings: DataFrame) -> DataFrame:
     """``(source, n_authors, n_papers)``: papers per number of listed (non-null) authors."""
-    pubs = _bare(articles, inproceedings)
+    pubs = bare_publications(articles, inproceedings)
     return pubs.groupBy("source", team_size("authors").cast("int").alias("n_authors")).agg(
         F.count(F.lit(1)).alias("n_papers")
     )
@@ -108,7 +104,7 @@ FROM pubs GROUP BY 1, 2
 
 def team_size_by_decade(articles: DataFrame, inproceedings: DataFrame) -> DataFrame:
     """``(source, decade, n_papers, avg_authors, solo_share)`` per collection and decade."""
-    pubs = _bare(articles, inproceedings).where(F.col("decade").isNotNull())
+    pubs = bare_publications(articles, inproceedings).where(F.col("decade").isNotNull())
     size = team_size("authors")
     return pubs.groupBy("source", "decade").agg(
         F.count(F.lit(1)).alias("n_papers"),
@@ -127,7 +123,7 @@ FROM pubs WHERE decade IS NOT NULL GROUP BY source, decade
 
 def journal_share_by_decade(articles: DataFrame, inproceedings: DataFrame) -> DataFrame:
     """``(decade, n_article, n_inproceedings, journal_share)`` for the seven decades."""
-    pubs = _bare(articles, inproceedings).where(F.col("decade").isNotNull())
+    pubs = bare_publications(articles, inproceedings).where(F.col("decade").isNotNull())
     counts = pubs.groupBy("decade").agg(
         F.count_if(F.col("source") == ARTICLE).alias("n_article"),
         F.count_if(F.col("source") == INPROCEEDINGS_SOURCE).alias("n_inproceedings"),

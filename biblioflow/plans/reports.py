@@ -2,7 +2,8 @@
 
 Every function takes DataFrames and returns a lazy DataFrame.  The report
 constants (target area, k, year bounds) are keyword arguments whose defaults
-are the standard report settings.
+are the standard report settings.  Areas come from the venue taxonomy, or from
+the ``area`` stored on the papers where ``venue_areas`` is None.
 """
 
 from __future__ import annotations
@@ -11,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from biblioflow.functions.columns import decade_label, decade_labels, parse_year
-from biblioflow.operators.classify import taxonomy_lookup, with_venue_area
+from biblioflow.functions.columns import FIRST_DECADE_YEAR, LAST_DECADE_YEAR, decade_label, decade_labels, parse_year
+from biblioflow.operators.classify import papers_of_areas, with_area
 from biblioflow.operators.coauthors import decade_links, degree
-from biblioflow.operators.publications import author_entries, publications
+from biblioflow.operators.publications import author_entries, bare_publications, publications
 from biblioflow.operators.ranking import top_k, zero_filled
 from biblioflow.plans.sql_common import WITH_PUBS
 from biblioflow.sources.schemas import (
@@ -25,6 +26,8 @@ from biblioflow.sources.schemas import (
     UNKNOWN_AREA,
 )
 
+YEARS = (FIRST_DECADE_YEAR, LAST_DECADE_YEAR)
+
 # ---------------------------------------------------------------- counts
 
 
@@ -46,10 +49,9 @@ SELECT 'inproceedings', CAST(count(*) AS BIGINT) FROM inproceedings
 """
 
 
-def papers_per_area(inproceedings: DataFrame, venue_areas: DataFrame, areas=ALL_AREAS) -> DataFrame:
+def papers_per_area(inproceedings: DataFrame, venue_areas: DataFrame | None, areas=ALL_AREAS) -> DataFrame:
     """``(area, n_papers)`` for each of the five areas, zeros included."""
-    labelled = with_venue_area(inproceedings.select("booktitle"), venue_areas)
-    counts = labelled.groupBy("area").agg(F.count(F.lit(1)).alias("n_papers"))
+    counts = with_area(inproceedings, venue_areas).groupBy("area").agg(F.count(F.lit(1)).alias("n_papers"))
     spark = inproceedings.sparkSession
     schema = StructType([StructField("area", StringType())])
     return zero_filled(spark, counts, ["area"], [(a,) for a in areas], schema, "n_papers")
@@ -67,16 +69,16 @@ GROUP BY g.area
 """
 
 
-def papers_per_decade(articles: DataFrame, inproceedings: DataFrame) -> DataFrame:
-    """``(source, decade, n_papers)`` for both collections and seven decades, zeros included."""
-    pubs = publications(articles.select("_id", "year", "authors"), inproceedings.select("_id", "year", "authors"))
+def papers_per_decade(articles: DataFrame, inproceedings: DataFrame, years: tuple[int, int] = YEARS) -> DataFrame:
+    """``(source, decade, n_papers)`` for both collections and each decade of ``years``, zeros included."""
+    pubs = bare_publications(articles, inproceedings, years)
     counts = (
         pubs.where(F.col("decade").isNotNull())
         .groupBy("source", "decade")
         .agg(F.count(F.lit(1)).alias("n_papers"))
     )
     schema = StructType([StructField("source", StringType()), StructField("decade", StringType())])
-    grid = [(s, d) for s in (ARTICLE, INPROCEEDINGS_SOURCE) for d in decade_labels()]
+    grid = [(s, d) for s in (ARTICLE, INPROCEEDINGS_SOURCE) for d in decade_labels(*years)]
     return zero_filled(articles.sparkSession, counts, ["source", "decade"], grid, schema, "n_papers")
 
 
@@ -95,15 +97,14 @@ GROUP BY g.source, g.decade
 
 
 def top_authors_in_area(
-    inproceedings: DataFrame, venue_areas: DataFrame, area: str = "Database", k: int = 20
+    inproceedings: DataFrame, venue_areas: DataFrame | None, area: str = "Database", k: int = 20
 ) -> DataFrame:
     """``(author, n_papers)``: the ``k`` authors with most entries on papers of ``area``.
 
-    Papers are restricted to the area's venues by a broadcast semi join before
+    Papers are restricted to the area's venues by a broadcast join before
     the author lists are exploded, so only that area's entries are shuffled.
     """
-    venues = taxonomy_lookup(venue_areas, [area])
-    papers = inproceedings.join(venues, inproceedings["booktitle"] == venues["_venue"], "left_semi")
+    papers = papers_of_areas(inproceedings, venue_areas, [area], "authors")
     counts = author_entries(papers).groupBy("author").agg(F.count(F.lit(1)).alias("n_papers"))
     return top_k(counts, [F.desc("n_papers"), F.asc("author")], k)
 
@@ -115,11 +116,9 @@ GROUP BY author ORDER BY n_papers DESC, author LIMIT 20
 """
 
 
-def named_area_entries(inproceedings: DataFrame, venue_areas: DataFrame, areas=NAMED_AREAS) -> DataFrame:
+def named_area_entries(inproceedings: DataFrame, venue_areas: DataFrame | None, areas=NAMED_AREAS) -> DataFrame:
     """``(author, area)`` per author entry on conference papers of the named areas."""
-    venues = taxonomy_lookup(venue_areas, areas)
-    papers = inproceedings.join(venues, inproceedings["booktitle"] == venues["_venue"], "inner")
-    return author_entries(papers.select("authors", F.col("_venue_area").alias("area")), ["area"])
+    return author_entries(papers_of_areas(inproceedings, venue_areas, areas, "authors"), ["area"])
 
 
 def areas_by_author(inproceedings: DataFrame, venue_areas: DataFrame, areas=NAMED_AREAS) -> DataFrame:
@@ -232,10 +231,9 @@ TOP_RECENT_AUTHORS_SQL = COHORT_RECENT_COUNTS_SQL + "ORDER BY n_papers DESC, aut
 # ---------------------------------------------------------------- collaboration
 
 
-def collaborator_degree(articles: DataFrame, inproceedings: DataFrame) -> DataFrame:
+def collaborator_degree(articles: DataFrame, inproceedings: DataFrame, years: tuple[int, int] = YEARS) -> DataFrame:
     """``(author, decade, n_collaborators)``: distinct co-authors per author and decade."""
-    pubs = publications(articles.select("_id", "year", "authors"), inproceedings.select("_id", "year", "authors"))
-    return degree(decade_links(pubs), ["decade"])
+    return degree(decade_links(bare_publications(articles, inproceedings, years)), ["decade"])
 
 
 COLLABORATOR_DEGREE_SQL = WITH_PUBS + """
@@ -247,12 +245,13 @@ SELECT author, decade, CAST(count(*) AS BIGINT) AS n_collaborators FROM (
 """
 
 
-def area_memberships(inproceedings: DataFrame, venue_areas: DataFrame) -> DataFrame:
+def area_memberships(
+    inproceedings: DataFrame, venue_areas: DataFrame | None, years: tuple[int, int] = YEARS
+) -> DataFrame:
     """``(author, decade, area)``: distinct memberships from conference papers of known area."""
-    labelled = with_venue_area(inproceedings.select("booktitle", "year", "authors"), venue_areas)
-    year = parse_year("year")
+    labelled = with_area(inproceedings, venue_areas, "year", "authors")
     papers = labelled.where(F.col("area") != UNKNOWN_AREA).select(
-        "authors", "area", decade_label(year).alias("decade")
+        "authors", "area", decade_label(parse_year("year"), *years).alias("decade")
     )
     members = author_entries(papers.where(F.col("decade").isNotNull()), ["decade", "area"])
     return members.select("author", "decade", "area").distinct()
@@ -264,7 +263,9 @@ WHERE source = 'inproceedings' AND area <> 'Unknown' AND decade IS NOT NULL
 """
 
 
-def avg_collaborators(articles: DataFrame, inproceedings: DataFrame, venue_areas: DataFrame) -> DataFrame:
+def avg_collaborators(
+    articles: DataFrame, inproceedings: DataFrame, venue_areas: DataFrame | None, years: tuple[int, int] = YEARS
+) -> DataFrame:
     """``(decade, area, n_authors, total_collaborators, avg_collaborators)``.
 
     Members are distinct ``(author, decade, area)`` from conference papers of
@@ -274,8 +275,8 @@ def avg_collaborators(articles: DataFrame, inproceedings: DataFrame, venue_areas
     aggregated before the join, so the join sees one row per key on each side
     and a prolific author cannot skew it.
     """
-    members = area_memberships(inproceedings, venue_areas)
-    degrees = collaborator_degree(articles, inproceedings)
+    members = area_memberships(inproceedings, venue_areas, years)
+    degrees = collaborator_degree(articles, inproceedings, years)
     joined = members.join(degrees, ["author", "decade"], "inner")
     out = joined.groupBy("decade", "area").agg(
         F.count(F.lit(1)).alias("n_authors"),

@@ -9,6 +9,8 @@ replaces the whole output.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 
 
@@ -16,20 +18,20 @@ class UnsafeWriteError(ValueError):
     """The output location overlaps the input of the plan being written."""
 
 
-def _qualified(df: DataFrame, path: str) -> str:
-    """``path`` fully qualified by its file system (scheme, authority, absolute)."""
+def check_not_input(df: DataFrame, path: str) -> None:
+    """Raise when ``path`` is, or holds, a file the plan reads.
+
+    A path where nothing is stored yet needs no look at the plan's files.
+    """
     sc = df.sparkSession.sparkContext
     p = sc._jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(sc._jsc.hadoopConfiguration())
-    return fs.makeQualified(p).toString().rstrip("/")
-
-
-def check_not_input(df: DataFrame, path: str) -> None:
-    """Raise when ``path`` holds, or lies inside, a file the plan reads."""
-    out = _qualified(df, path)
+    if not fs.exists(p):
+        return
+    out = fs.makeQualified(p).toString().rstrip("/")
     for f in df.inputFiles():
-        src = _qualified(df, f)
-        if src == out or src.startswith(out + "/") or out.startswith(src + "/"):
+        # Compared as text, without asking the store about each file.
+        if f"{unquote(f).replace(':///', ':/', 1)}/".startswith(f"{out}/"):
             raise UnsafeWriteError(f"refusing to write {path}: the plan reads {f}")
 
 

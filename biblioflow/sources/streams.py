@@ -72,16 +72,29 @@ def latest_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
     return versions[-1] if versions else None
 
 
-def write_version(df: DataFrame, root: str, version: int, owner: str) -> str:
+def write_version(
+    df: DataFrame, root: str, version: int, owner: str, partition_by: list[str] | None = None
+) -> str:
     """Write ``df`` as snapshot ``version`` of the query ``owner`` into a fresh folder under ``root``."""
     path = f"{root.rstrip('/')}/v{version:012d}-{owner}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=partition_by)
     return path
 
 
+def replace_table(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
+    """Make ``df`` the whole content of the table at ``root``; returns the snapshot's folder.
+
+    Readers (``read_latest``) see the table before until the new one is
+    complete, so a stopped run changes nothing and ``df`` may read the table
+    that it replaces.
+    """
+    latest = latest_version(df.sparkSession, root)
+    return write_version(df, root, latest[0] + 1 if latest else 0, "table", partition_by)
+
+
 def read_latest(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """The newest committed snapshot under ``root`` (empty when there is none)."""
     latest = latest_version(spark, root)
     if latest is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(latest[1])
+    return spark.read.schema(schema).parquet(latest[1]).select(*schema.fieldNames())

@@ -123,7 +123,17 @@ def test_venue_topics_cover_titled_venues(spark, small_dir):
     t = Bibliography(spark, small_dir)
     venues = t.inproceedings.where("title is not null and booktitle is not null").select("booktitle").distinct().count()
     assert len(rows) == venues
-    assert all(0 < r.topic_share <= 1 for r in rows)
+    assert sum(r.n_papers for r in rows) == t.inproceedings.where("title is not null and booktitle is not null").count()
+
+
+def test_venues_with_different_title_words_get_different_topics(spark):
+    words = {"A": "query index join", "B": "join index storage", "C": "proof bound graph", "D": "graph bound tree"}
+    rows = [(v, f"{w} {i}") for v, w in words.items() for i in range(5)] + [("E", None), (None, "query")]
+    papers = spark.createDataFrame(rows, "booktitle string, title string")
+    topic = {r.booktitle: r.topic for r in learning.venue_topic_clusters(papers, topics=2).collect()}
+    assert set(topic) == set("ABCD")
+    assert topic["A"] == topic["B"] != topic["C"] == topic["D"]
+    assert learning.venue_topic_clusters(papers.where("false")).collect() == []
 
 
 def test_bibliography_report_stores_all_eight(spark, small_dir):
