@@ -17,6 +17,7 @@ from biblioflow.operators import classify
 from biblioflow.operators.classify import with_venue_area
 from biblioflow.plans import (
     authors,
+    cleaning,
     coauthorship,
     estimates,
     exports,
@@ -29,6 +30,7 @@ from biblioflow.plans import (
     reports,
     similarity,
     steps,
+    titles,
     venues,
 )
 from biblioflow.session import new_work_path
@@ -481,6 +483,37 @@ def venue_topic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.venue_topic_clusters(t.inproceedings)
 
 
+# ---------------------------------------------------------------- cleaned and corrected papers
+
+
+def clean_bibliography(spark: SparkSession, data_dir: str, output: str | None = None, quarantine: str | None = None) -> DataFrame:
+    """Store one cleaned table of all papers, and beside it the records whose year is no number."""
+    t = _tables(spark, data_dir)
+    _stored(spark, cleaning.quarantined_records(t.articles, t.inproceedings), "quarantined_records", quarantine)
+    return _stored(spark, cleaning.clean_bibliography(t.articles, t.inproceedings), "clean_bibliography", output)
+
+
+def corrected_area_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the papers with corrected areas, then report on the areas stored."""
+    papers = apply_area_updates(spark, data_dir, output)
+    return reports.stored_area_report(_tables(spark, data_dir).articles, papers)
+
+
+def emerging_title_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return titles.emerging_title_words(t.articles, t.inproceedings)
+
+
+def journal_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return titles.journal_versions(t.articles, t.inproceedings)
+
+
+def suggest_venue_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return venues.suggest_venue_areas(t.inproceedings, t.venue_areas)
+
+
 # ---------------------------------------------------------------- the whole report
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from biblioflow.operators.classify import with_venue_area
+from biblioflow.plans.sql_common import YEAR_OF_ARTICLE, YEAR_OF_INPROCEEDINGS
 
 
 def distinct_events(area_updates: DataFrame) -> DataFrame:
@@ -165,3 +166,26 @@ FROM inproceedings i
 LEFT JOIN venue_areas v ON i.booktitle = v.booktitle
 LEFT JOIN w ON i._id = w._id
 """
+
+CORRECTED_AREA_REPORT_SQL = f"""
+WITH corrected AS ({APPLY_AREA_UPDATES_SQL}),
+papers AS (
+    SELECT 'i' AS source, _id, area, {YEAR_OF_INPROCEEDINGS} AS year, authors FROM corrected i
+    UNION ALL
+    SELECT 'a', _id, NULL, {YEAR_OF_ARTICLE}, authors FROM articles a
+),
+kept AS (SELECT *, (year - year % 10) || 's' AS decade FROM papers WHERE year BETWEEN 1950 AND 2029),
+names AS (SELECT DISTINCT * FROM (SELECT source, _id, area, decade, unnest(authors) AS author FROM kept) WHERE author IS NOT NULL),
+degrees AS (
+    SELECT x.author, x.decade, count(DISTINCT y.author) AS n FROM names x
+    JOIN names y ON y.source = x.source AND y._id = x._id AND y.author <> x.author GROUP BY ALL
+),
+members AS (SELECT DISTINCT decade, area, author FROM names WHERE area <> 'Unknown'),
+means AS (
+    SELECT m.decade, m.area, count(*) AS n_authors, avg(d.n) AS mean
+    FROM members m JOIN degrees d ON d.author = m.author AND d.decade = m.decade GROUP BY ALL
+)
+SELECT k.decade, k.area, count(*) AS n_papers, COALESCE(any_value(n_authors), 0) AS n_authors, any_value(mean) AS avg_collaborators
+FROM kept k LEFT JOIN means m ON m.decade = k.decade AND m.area = k.area
+WHERE k.area <> 'Unknown' GROUP BY k.decade, k.area
+"""

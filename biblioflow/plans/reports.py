@@ -305,3 +305,23 @@ SELECT m.decade, m.area, CAST(count(*) AS BIGINT) AS n_authors,
 FROM members m JOIN deg d ON m.author = d.author AND m.decade = d.decade
 GROUP BY m.decade, m.area ORDER BY m.decade, m.area
 """
+
+
+def stored_area_report(articles: DataFrame, papers: DataFrame, years: tuple[int, int] = (1950, 2029)) -> DataFrame:
+    """``(decade, area, n_papers, n_authors, avg_collaborators)`` from the areas stored on ``papers``.
+
+    One row for each decade and area with a conference paper; areas count as
+    they are written, except none and ``Unknown``.  Only authors with a
+    collaborator in the decade count; without any, the mean is null.
+    """
+    counts = (
+        papers.where(F.col("area") != UNKNOWN_AREA)
+        .select(decade_label(parse_year("year"), *years).alias("decade"), "area")
+        .where(F.col("decade").isNotNull())
+        .groupBy("decade", "area")
+        .agg(F.count(F.lit(1)).alias("n_papers"))
+    )
+    means = avg_collaborators(articles, papers, None, years)
+    return counts.join(means, ["decade", "area"], "left").select(
+        "decade", "area", "n_papers", F.coalesce("n_authors", F.lit(0)).cast("long").alias("n_authors"), "avg_collaborators"
+    )

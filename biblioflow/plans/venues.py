@@ -7,7 +7,7 @@ rather than one per paper.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from biblioflow.functions.columns import strip_white_space
@@ -134,3 +134,62 @@ JOIN venue_areas v ON lower(regexp_replace(i.booktitle, '^{WS}+|{WS}+$', '', 'g'
 WHERE i.booktitle NOT IN (SELECT booktitle FROM venue_areas)
 GROUP BY i.booktitle, v.booktitle
 """
+
+
+def suggest_venue_areas(inproceedings: DataFrame, venue_areas: DataFrame) -> DataFrame:
+    """``(booktitle, suggested_area, overlap, n_shared, n_authors, n_papers)`` for unclassified venues.
+
+    The area suggested is the one of whose authors the venue has the largest
+    share; venues that share no author with any area are left out.  Authors
+    and their areas are aggregated before they meet, so a prolific author is
+    one row for each venue.
+    """
+    venues = taxonomy_lookup(venue_areas)
+    papers = inproceedings.where(F.col("booktitle").isNotNull()).join(venues, F.col("booktitle") == F.col("_venue"), "left")
+    members = author_entries(papers, ["booktitle", "_venue_area"]).select("booktitle", "_venue_area", "author").distinct()
+    known = members.where(F.col("_venue_area").isNotNull()).select("author", F.col("_venue_area").alias("area")).distinct()
+    sizes = known.groupBy("area").agg(F.count(F.lit(1)).alias("size"))
+    new = members.where(F.col("_venue_area").isNull()).select("booktitle", "author")
+    shared = new.join(known, "author").groupBy("booktitle", "area").agg(F.count(F.lit(1)).alias("n_shared"))
+
+    def exact(a: Column, b: Column) -> Column:
+        return a["n_shared"].cast("decimal(18,0)") * b["size"].cast("decimal(18,0)")
+
+    def larger_first(a: Column, b: Column) -> Column:
+        """Fractions compared by cross-multiplication, then areas by name."""
+        first = (exact(a, b) > exact(b, a)) | ((exact(a, b) == exact(b, a)) & (a["area"] < b["area"]))
+        return F.when(first, -1).when(a["area"] == b["area"], 0).otherwise(1)
+
+    # A venue has at most one entry for each area of the taxonomy.
+    best = shared.join(broadcast_if_small(sizes), "area").groupBy("booktitle").agg(
+        F.array_sort(F.collect_list(F.struct("area", "n_shared", "size")), larger_first)[0].alias("best")
+    )
+    authors = new.groupBy("booktitle").agg(F.count(F.lit(1)).alias("n_authors"))
+    counts = papers.where(F.col("_venue_area").isNull()).groupBy("booktitle").agg(F.count(F.lit(1)).alias("n_papers"))
+    return best.join(authors, "booktitle").join(counts, "booktitle").select(
+        "booktitle",
+        F.col("best.area").alias("suggested_area"),
+        (F.col("best.n_shared") / F.col("best.size")).alias("overlap"),
+        F.col("best.n_shared").alias("n_shared"),
+        "n_authors",
+        "n_papers",
+    )
+
+
+SUGGEST_VENUE_AREAS_SQL = """
+WITH members AS (
+    SELECT DISTINCT booktitle, author FROM (SELECT booktitle, unnest(authors) AS author FROM inproceedings)
+    WHERE author IS NOT NULL AND booktitle IS NOT NULL
+),
+known AS (SELECT DISTINCT v.area, m.author FROM members m JOIN venue_areas v ON v.booktitle = m.booktitle),
+sizes AS (SELECT area, count(*) AS size FROM known GROUP BY area),
+new_ AS (SELECT * FROM members WHERE booktitle NOT IN (SELECT booktitle FROM venue_areas)),
+shared AS (
+    SELECT n.booktitle, k.area, count(*) AS n_shared FROM new_ n JOIN known k ON k.author = n.author GROUP BY ALL
+)
+SELECT s.booktitle, s.area AS suggested_area, s.n_shared / z.size AS overlap, CAST(s.n_shared AS BIGINT) AS n_shared,
+       (SELECT count(*) FROM new_ n WHERE n.booktitle = s.booktitle) AS n_authors,
+       (SELECT count(*) FROM inproceedings i WHERE i.booktitle = s.booktitle) AS n_papers
+FROM shared s JOIN sizes z ON z.area = s.area
+QUALIFY row_number() OVER (PARTITION BY s.booktitle ORDER BY s.n_shared / z.size DESC, s.area) = 1
+"""
