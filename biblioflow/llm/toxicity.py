@@ -113,6 +113,20 @@ def _vectors(docs: DataFrame, terms: list[str]) -> DataFrame:
     )
 
 
+def _documents_with(vectors: DataFrame, n_terms: int) -> dict[int, int]:
+    """How many documents hold each of the ``n_terms`` terms; every task counts its own first."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        n = np.zeros(n_terms, np.int64)
+        for b in batches:
+            n += np.bincount(np.concatenate([np.zeros(0, np.int64), *b["terms"]]).astype(np.int64), minlength=n_terms)
+        found = np.flatnonzero(n)
+        yield pd.DataFrame({"term": found, "n": n[found]})
+
+    counts = vectors.select("terms").mapInPandas(count, "term int, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    return {r["term"]: r["n"] for r in counts.collect()}
+
+
 class BlockMaxIndex:
     """Unit vectors of labelled examples, searched exactly by cosine."""
 
@@ -202,7 +216,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     terms = _telling_terms(examples)
     vectors = materialize(_vectors(docs, terms), "toxicity_vectors")
     n_docs = max(1, vectors.count())
-    seen = {r["t"]: r["n"] for r in vectors.select(F.explode("terms").alias("t")).groupBy("t").agg(F.count(F.lit(1)).alias("n")).collect()}
+    seen = _documents_with(vectors, len(terms))
     idf = np.array([math.log(1 + n_docs / seen.get(i, 1)) for i in range(len(terms))])
     chosen = [
         (r["doc_id"], r["terms"], r["counts"], r["toxic"])
