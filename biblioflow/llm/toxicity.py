@@ -162,7 +162,8 @@ class BlockMaxIndex:
             if bounds[block] <= 0 or len(scores) == NEIGHBOURS and bounds[block] < scores[-1] - 1e-6:
                 break
             found = weights @ self.postings[block, at]
-            more = np.flatnonzero(found)
+            # Once there are enough, only examples as near as the last one can still enter.
+            more = np.flatnonzero(found > (max(0.0, scores[-1] - 1e-6) if len(scores) == NEIGHBOURS else 0.0))
             more = more[self.doc_ids[block * BLOCK + more] != but]
             places = np.concatenate([places, block * BLOCK + more])
             scores = np.concatenate([scores, np.round(found[more], 6)])
