@@ -3,14 +3,17 @@
 A passage (a line or a paragraph) and a template are sets of word bigrams,
 taken from lower-cased words without punctuation.  They match from a Dice
 coefficient of ``LIKE``.  Sizes too far apart for that rule a template out before
-any bigram is compared.  Everything is a column expression on the document's
-own row: nothing is shuffled, whatever lines the documents share.
+any bigram is compared.  Notices that share their passage with other words are
+found in windows of each template's length.  Everything is a column expression
+on the document's own row: nothing is shuffled, whatever lines the documents share.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,21 +77,105 @@ def _bigrams(passage: Column) -> Column:
     return F.array_distinct(F.when(n > 1, pairs).otherwise(words))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _notices_within(passage: Column, known: Column, shared: list[str], like: float) -> Column:
+    """Notices inside a passage, as ``(passage, licence, dice)``.
+
+    A window runs from one of a template's bigrams to the last that lies within
+    the template's length.  Of windows that overlap, the one that shares most
+    bigrams with its template counts, then the likest.  ``shared`` has the
+    bigrams of all templates.
+    """
+    words = F.regexp_extract_all(passage, F.lit(f"({_WORDS})"))
+
+    def pairs(w: Column) -> Column:
+        n = F.greatest(F.size(w) - 1, F.lit(0))
+        return F.zip_with(F.slice(w, 1, n), F.slice(w, 2, n), lambda a, b: F.lower(F.concat_ws(" ", a, b)))
+
+    def alike(own: Column, hits: Column, t: Column) -> Column:
+        """The windows of ``own`` that match template ``t``."""
+
+        def windows(places: Column) -> Column:
+            # Too few of the template's bigrams within its length rule a window out.
+            return F.filter(
+                F.transform(places, lambda at, k: F.when(
+                    F.get(places, k + t["least"] - 1) < at + t["length"],
+                    F.struct(at.alias("start"), F.array_max(F.filter(F.slice(places, k + 1, t["length"]), lambda x: x < at + t["length"])).alias("end")),
+                )),
+                lambda w: w.isNotNull(),
+            )
+
+        def scored(w: Column) -> Column:
+            def score(inside: Column) -> Column:
+                both = F.size(F.array_intersect(inside, t["bigrams"]))
+                return F.struct(
+                    both.alias("both"),
+                    (2 * both / (F.size(inside) + F.size(t["bigrams"]))).alias("dice"),
+                    (-t["at"]).alias("order"),
+                    w["start"].alias("start"),
+                    w["end"].alias("end"),
+                    t["licence"].alias("licence"),
+                )
+
+            return _once(F.array_distinct(F.slice(own, w["start"] + 1, w["end"] - w["start"] + 1)), score)
+
+        places = F.transform(F.filter(hits, lambda h: F.array_contains(t["bigrams"], h["bigram"])), lambda h: h["at"])
+        return F.filter(F.transform(_once(places, windows), scored), lambda m: m["dice"] >= like)
+
+    def apart(found: Column) -> Column:
+        """The best of the windows that overlap.  Neighbours may share a word, not a bigram of both."""
+        return F.aggregate(
+            F.sort_array(found, asc=False),
+            F.filter(found, lambda m: F.lit(False)),
+            lambda kept, m: F.when(
+                F.exists(kept, lambda k: (k["start"] <= m["end"]) & (m["start"] <= k["end"])), kept
+            ).otherwise(F.concat(kept, F.array(m))),
+        )
+
+    def search(own: Column) -> Column:
+        hits = F.filter(F.transform(own, lambda b, i: F.struct(i.alias("at"), b.alias("bigram"))), lambda h: h["bigram"].isin(shared))
+        return _once(hits, lambda h: F.flatten(F.transform(known, lambda t: alike(own, h, t))))
+
+    def quoted(found: Column) -> Column:
+        """The windows with their text as it stands in the passage."""
+        pieces = F.regexp_extract_all(passage, F.lit(rf"({_WORDS}[^\p{{L}}\p{{N}}]*)"))
+        return _once(pieces, lambda p: F.transform(found, lambda m: F.struct(
+            F.regexp_replace(F.array_join(F.slice(p, m["start"] + 1, m["end"] - m["start"] + 2), ""), r"[^\p{L}\p{N}]+$", "").alias("passage"),
+            m["licence"].alias("licence"),
+            m["dice"].alias("dice"),
+        )))
+
+    matches = _once(_once(words, pairs), search)
+    return _once(matches, lambda found: F.when(F.size(found) > 0, _once(apart(found), quoted)))
+
+
 def find_licences(
     docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, like: float = LIKE
 ) -> DataFrame:
     """``(doc_id, licences, matches)`` for every document.
 
     ``matches`` lists each distinct passage that is like a template, with the
-    likest one (first in ``templates`` of equals) as ``(passage, licence, dice)``;
+    likest one (first in ``templates`` of equals) as ``(passage, licence, dice)``,
+    then the notices inside paragraphs that no such passage of their licence holds;
     ``licences`` has the names found, sorted.  Both are empty for texts without
     a match, null and empty ones too.  Every row counts for itself.
     """
     sets = [bigrams(t) for _, t in templates]
     telling = rf"(?iu)(?<![\p{{L}}\p{{N}}])(?:{'|'.join(_telling_words(sets, like))})(?![\p{{L}}\p{{N}}])"
     known = F.array(*[
-        F.struct(F.lit(i).alias("at"), F.lit(name).alias("licence"), F.array(*[F.lit(b) for b in sorted(s)]).alias("bigrams"))
-        for i, ((name, _), s) in enumerate(zip(templates, sets, strict=True))
+        F.struct(
+            F.lit(i).alias("at"),
+            F.lit(name).alias("licence"),
+            F.array(*[F.lit(b) for b in sorted(s)]).alias("bigrams"),
+            F.lit(max(1, len(re.findall(r"[^\W_]+", text)) - 1)).alias("length"),
+            # A match shares at least so many of the template's bigrams.
+            F.lit(max(1, math.ceil(len(s) * like / (2 - like) - 1e-9))).alias("least"),
+        )
+        for i, ((name, text), s) in enumerate(zip(templates, sets, strict=True))
     ])
 
     def likest(passage: Column) -> Column:
@@ -113,8 +200,17 @@ def find_licences(
     lines = F.split(text, r"\R")
     paragraphs = F.when(text.rlike(r"\R[ \t]*\R"), F.split(text, r"\R(?:[ \t]*\R)+")).otherwise(F.array(text))
     passages = F.filter(F.array_union(lines, paragraphs), lambda p: p.rlike(telling))
-    found = F.when(text.rlike(telling), F.filter(F.transform(passages, likest), lambda m: m.isNotNull()))
+    whole = F.filter(F.transform(passages, likest), lambda m: m.isNotNull())
     none = F.array().cast("array<struct<passage: string, licence: string, dice: double>>")
+    shared = sorted(set().union(*sets))
+    within = F.flatten(F.transform(
+        F.filter(F.array_distinct(paragraphs), lambda p: p.rlike(telling)),
+        lambda p: F.coalesce(_notices_within(p, known, shared, like), none),
+    ))
+    found = F.when(text.rlike(telling), _once(whole, lambda ms: F.concat(ms, F.filter(
+        F.array_distinct(within),
+        lambda n: ~F.exists(ms, lambda m: (m["licence"] == n["licence"]) & F.contains(m["passage"], n["passage"])),
+    ))))
     return docs.select("doc_id", F.coalesce(found, none).alias("matches")).select(
         "doc_id", F.array_sort(F.array_distinct(F.col("matches.licence"))).alias("licences"), "matches"
     )

@@ -224,6 +224,21 @@ def test_licences_equal_plain_comparison(spark, odd_rows):
     assert by_id[3].matches == []
 
 
+def test_notices_beside_other_words(spark):
+    # Made-up notices.
+    header = licences.TEMPLATES[6][1].replace("modify it", "modify\n * it").replace("either", "\n * either")
+    texts = {
+        "Copyright (c) 2020 Acme Corp. All rights reserved.": [("All rights reserved", "All rights reserved")],
+        "This project is licensed under the MIT License - see the LICENSE file for details.": [("This project is licensed under the MIT License", "MIT")],
+        "Released under the MIT License. See LICENSE for details.": [("Released under the MIT License", "MIT")],
+        f"/*\n * tool.c - sorts the lines of a file by their length and date\n *\n * {header}\n *\n * It is distributed in the hope that it will be useful to many.\n */": [(header[:-1], "GPL-3.0-or-later")],
+        "All rights reserved. Licensed under the Apache License, Version 2.0, by us.": [("All rights reserved", "All rights reserved"), ("Licensed under the Apache License, Version 2.0", "Apache-2.0")],
+        "The rights of others, and a license to the public.": [],
+    }
+    found = licences.find_licences(documents(spark, [(i, t, "a") for i, t in enumerate(texts)])).orderBy("doc_id").collect()
+    assert [sorted((m.passage, m.licence) for m in r.matches) for r in found] == [sorted(x) for x in texts.values()]
+
+
 def test_empty_tables_give_no_rows(spark):
     docs = documents(spark, [])
     labels = spark.createDataFrame([], "doc_id long, toxic int")
