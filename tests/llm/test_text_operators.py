@@ -226,12 +226,12 @@ def test_licences_equal_plain_comparison(spark, odd_rows):
 
 def test_notices_beside_other_words(spark):
     # Made-up notices.
-    header = licences.TEMPLATES[6][1].replace("modify it", "modify\n * it").replace("either", "\n * either")
+    header = next(t for n, t in licences.TEMPLATES if n == "GPL-3.0-or-later" and t.startswith("free")).replace("modify it", "modify\n * it").replace("either", "\n * either")
     texts = {
         "Copyright (c) 2020 Acme Corp. All rights reserved.": [("All rights reserved", "All rights reserved")],
         "This project is licensed under the MIT License - see the LICENSE file for details.": [("This project is licensed under the MIT License", "MIT")],
         "Released under the MIT License. See LICENSE for details.": [("Released under the MIT License", "MIT")],
-        f"/*\n * tool.c - sorts the lines of a file by their length and date\n *\n * {header}\n *\n * It is distributed in the hope that it will be useful to many.\n */": [(header[:-1], "GPL-3.0-or-later")],
+        f"/*\n * tool.c - sorts the lines of a file by their length and date\n *\n * This program is {header}\n *\n * It is distributed in the hope that it will be useful to many.\n */": [(header[:-1], "GPL-3.0-or-later")],
         "All rights reserved. Licensed under the Apache License, Version 2.0, by us.": [("All rights reserved", "All rights reserved"), ("Licensed under the Apache License, Version 2.0", "Apache-2.0")],
         "The rights of others, and a license to the public.": [],
     }
@@ -239,6 +239,24 @@ def test_notices_beside_other_words(spark):
     assert [sorted((m.passage, m.licence) for m in r.matches) for r in found] == [sorted(x) for x in texts.values()]
 
 
+def test_licences_win_over_their_relatives(spark):
+    # Made-up notices, and every template's own text, alone and in a sentence.
+    header = "{} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    texts = [
+        ("Licensed under the Mozilla Public License, Version 2.0.", "MPL-2.0"),
+        ("This work is licensed under the GNU Lesser General Public License, version 3.", "LGPL-3.0"),
+        ("This work is licensed under the GNU Affero General Public License, version 3.", "AGPL-3.0"),
+        ("This work is licensed under the GNU General Public License, version 3.", "GPL-3.0"),
+        (header.format("This program", "Lesser General", "2.1"), "LGPL-2.1-or-later"),
+        (header.format("This library", "General", "2"), "GPL-2.0-or-later"),
+        (header.format("Toolbox", "Affero General", "3"), "AGPL-3.0-or-later"),
+        *((t, n) for n, t in licences.TEMPLATES),
+    ]
+    rows = [(i, f"{before}{t}{after}", "a") for i, (t, _) in enumerate(texts) for before, after in (("", ""), ("Please note: ", " Thanks go to all who helped us with this small tool over so many years."))]
+    found = licences.find_licences(documents(spark, rows)).collect()
+    assert {(r.doc_id, *r.licences) for r in found} == {(i, n) for i, (_, n) in enumerate(texts)}
+
+
 def test_empty_tables_give_no_rows(spark):
     docs = documents(spark, [])
     labels = spark.createDataFrame([], "doc_id long, toxic int")
