@@ -24,8 +24,9 @@ from pyspark.sql.types import (
     StructType,
 )
 
-GRAM = 32
-WINDOW = 69
+# Short enough for texts of a few words to be like a copy that keeps half of them.
+GRAM = 8
+WINDOW = 9
 _BASE = 0x9E3779B97F4A7C15
 _PLACE_BITS = 24
 _AT_ONCE = 1 << 22

@@ -213,6 +213,13 @@ def test_winnowing_keeps_rightmost_minima(spark, monkeypatch):
     assert [r.near_other for r in winnowing.compare_texts(rows, "text", ["other"]).collect()] == [1.0, 1.0]
 
 
+def test_short_texts_are_like_their_edited_copies():
+    text, other = "The ferry leaves the harbour at noon, weather permitting.", "Bring two kilos of flour, salt and a good rolling pin."
+    kept, _ = winnowing.winnow(text)
+    assert winnowing.likeness(kept, winnowing.winnow(text[:29] + other[:28])[0]) > 0.3
+    assert winnowing.likeness(kept, winnowing.winnow(other)[0]) == 0
+
+
 def test_licences_equal_plain_comparison(spark, odd_rows):
     texts = ["Intro.\nReleased under the MIT license\nend", "all rights RESERVED", licences.TEMPLATES[2][1].replace(", ", ",\n"), "the rights of others"]
     rows = [*odd_rows, *((100 + i, t, "a") for i, t in enumerate(texts))]
