@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 UNREAD = set("head noscript object script style svg template title".split())
+# A head ends at anything else, as pages may leave out both </head> and <body>.
+IN_HEAD = set("base link meta noframes noscript script style template title".split())
 # An element ends where one of these begins.
 ENDED_BY = {
     "p": set("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split()),
@@ -34,7 +36,6 @@ ENDED_BY = {
     "td": {"td", "th", "tr"},
     "th": {"td", "th", "tr"},
     "option": {"option"},
-    "head": {"body"},
 }
 
 
@@ -73,7 +74,13 @@ class _Blocks(HTMLParser):
             self.unread -= tag in UNREAD
         del self.open[at:]
 
+    def _end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self._close(len(self.open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag not in INLINE:
             self._end_block()
             for i in range(len(self.open) - 1, -1, -1):
@@ -106,6 +113,8 @@ class _Blocks(HTMLParser):
         return None
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         if not self.unread:
             self.parts.append(data)
             if self.links:

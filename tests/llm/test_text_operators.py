@@ -180,6 +180,16 @@ def test_main_text_of_pages(spark):
     assert all(field.main_blocks(p) == [b.main for b in p] for p in pages)
 
 
+def test_head_ends_without_its_end_tag(spark):
+    head = "<html><head><meta charset=utf-8><title>T</title><noscript><img src=x>no</noscript><style>p {}</style>\n"
+    article = "<article><h1>A walk</h1><p>One long sentence stands here.</p></article>"
+    rows = [(i, "u", head + between + article) for i, between in enumerate(["", "</head><body>", "<body>"])]
+    out = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert [r.text for r in out] == ["A walk\n\nOne long sentence stands here."] * 3
+    for start in ("Plain words", "<b>Plain</b> words"):
+        assert [b.text for b in html_text.leaf_blocks(head + start)] == ["Plain words"]
+
+
 def test_chats_come_back_from_their_text(spark):
     # Made-up turns, some of which look like the format's own marks.
     turns = [
