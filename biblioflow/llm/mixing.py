@@ -1,10 +1,10 @@
 """Mix sources to target weights by Pareto order sampling.
 
-Sources share a word budget by weight.  A source that is to give more words
-than it has repeats every document a whole number of times first.  What is
-left is a sample: documents are ranked by random odds divided by inclusion
-odds, and the lowest ranks are taken until the words of the source's target are
-reached.  The random numbers come from the document ids, so reruns agree.
+Sources share a word budget by weight.  Every document has an expected number of
+copies, and is first taken as often as the whole part of it says.  What is left
+is a sample: documents are ranked by random odds divided by the odds of the
+remaining part, and the lowest ranks are taken until the words of the source's
+target are reached.  The random numbers come from the document ids, so reruns agree.
 """
 
 from __future__ import annotations
@@ -71,8 +71,8 @@ def mix_sources(
 
     ``size`` counts words (null text: 0), ``copies`` says how often the mix
     holds the document and ``taken`` the words that makes.  ``odds`` may name a
-    column of relative inclusion odds (default and null: 1); documents are
-    equally likely within a source without it.  Rows that repeat a ``doc_id``
+    column that expected copies within a source are in proportion to (not
+    negative; default and null: 1); without it they are equal.  Rows that repeat a ``doc_id``
     count each for themselves; no documents give no rows.
     """
     liking = F.coalesce(F.col(odds).cast("double"), F.lit(1.0)) if odds else F.lit(1.0)
@@ -85,18 +85,28 @@ def mix_sources(
     sources = materialize(source_targets(sizes, weights, share, most_copies), "source_targets").select(
         F.col("source").alias("_source"), "source_size", "n_docs", "target"
     )
+    liked = sizes.groupBy(F.col("source").alias("_from")).agg(F.sum(F.col("_liking") * F.col("size")).alias("_liked"))
+    sources = sources.join(liked, F.col("_source").eqNullSafe(F.col("_from"))).drop("_from")
+    expected = F.when(F.col("_liked") > 0, F.col("target") * F.col("_liking") / F.col("_liked")).otherwise(0.0)
+    allotted = (
+        sizes.join(broadcast_if_small(materialize(sources, "source_likings")), F.col("source").eqNullSafe(F.col("_source")))
+        .withColumn("_expected", expected)
+        .withColumn("_whole", F.floor("_expected"))
+        .withColumn("_chance", F.col("_expected") - F.col("_whole"))
+    )
+    given = allotted.groupBy(F.col("_source").alias("_giver")).agg(
+        F.sum(F.col("_whole") * F.col("size")).alias("_given"), F.avg("_chance").alias("_mean")
+    )
     u = _uniform(seed, "doc_id")
-    per_doc = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    # Random odds over inclusion odds, on a scale from 0 to 1. The source's mean chance keeps the
+    # order and spreads the ranks.
+    mean = F.when(F.col("_mean") > 0, F.col("_mean")).otherwise(0.5)
+    late, soon = u * (1 - F.col("_chance")) * mean, (1 - u) * F.col("_chance") * (1 - mean)
     ranked = (
-        sizes.join(broadcast_if_small(sources), F.col("source").eqNullSafe(F.col("_source")))
-        .withColumn("_whole", F.floor(per_doc))
-        .withColumn("_chance", per_doc - F.col("_whole"))
-        # Every document of a source has the same inclusion odds but for its liking, so this
-        # orders them by random odds over inclusion odds, on a scale from 0 to 1.
-        .withColumn("_rank", u / (1 - u) / F.col("_liking"))
-        .withColumn("_rank", F.col("_rank") / (1 + F.col("_rank")))
+        allotted.join(broadcast_if_small(materialize(given, "whole_copies")), F.col("_source").eqNullSafe(F.col("_giver")))
+        .withColumn("_rank", late / (late + soon))
         .withColumn("_range", F.floor(F.col("_rank") * F.ceil(F.col("n_docs") / DOCS_PER_RANGE)))
-        .withColumn("_rest", F.col("target") - F.col("_whole") * F.col("source_size"))
+        .withColumn("_rest", F.col("target") - F.col("_given"))
     )
     words = ranked.groupBy("_source", "_range", "_rest").agg(F.sum("size").alias("_words"))
     upto = Window.partitionBy("_source").orderBy("_range").rowsBetween(Window.unboundedPreceding, 0)

@@ -82,6 +82,17 @@ def test_mix_meets_targets_and_repeats(spark):
     assert all(r.taken in (0, r["size"], 2 * r["size"]) for r in first)
 
 
+def test_mix_follows_each_documents_odds(spark):
+    docs = documents(spark, [(i, "w", "a") for i in range(8000)]).withColumn("liking", F.when(F.col("doc_id") % 2 == 0, 3).otherwise(1))
+    for share, liked, other in ((0.5, 0.75, 0.25), (1.5, 2.25, 0.75)):
+        copies = {r.doc_id: r.copies for r in mixing.mix_sources(docs, (1,), share, odds="liking").collect()}
+        assert sum(copies.values()) == pytest.approx(8000 * share, abs=1)
+        for first, expected in ((0, liked), (1, other)):
+            own = [copies[i] for i in range(first, 8000, 2)]
+            assert sum(own) / len(own) == pytest.approx(expected, abs=0.03)
+            assert set(own) == {int(expected), int(expected) + 1}
+
+
 def test_exact_groups(spark, odd_rows, monkeypatch):
     plain = {}
     for i, t, _ in odd_rows:
