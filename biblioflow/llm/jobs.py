@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from biblioflow.llm import exact_dedup, html_text, licences, mixing, packing, simhash, toxicity, warc
+from biblioflow.llm import (
+    collocations,
+    exact_dedup,
+    html_text,
+    licences,
+    mixing,
+    packing,
+    ranked_search,
+    secret_scan,
+    simhash,
+    toxicity,
+    warc,
+)
 from biblioflow.session import new_work_path
 
 
@@ -77,3 +89,20 @@ def find_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return html_text.extract_text(spark.read.parquet(f"{data_dir}/pages.parquet"))
+
+
+def search_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that best match each benchmark item."""
+    return ranked_search.search_items(
+        spark.read.parquet(f"{data_dir}/documents.parquet"), spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    )
+
+
+def find_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together."""
+    return collocations.find_collocations(spark.read.parquet(f"{data_dir}/documents.parquet"))
+
+
+def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document gives secrets away."""
+    return secret_scan.secret_spans(spark.read.parquet(f"{data_dir}/documents.parquet"))
