@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from biblioflow.session import materialize
 
 # Words in a block, unless one document has more, and in a range of phrases on average.
-BLOCK_WORDS = 4_000_000
+BLOCK_WORDS = 1_000_000
 RANGE_WORDS = 1_000_000
 
 # Lower-cases A-Z, makes a tab a space and every end of a piece a full stop.
