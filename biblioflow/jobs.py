@@ -381,7 +381,7 @@ def stream_latest_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     table, checkpoint = _stream_paths(spark, "stream_latest_areas")
     stream = read_stream(spark, t.path("area_updates"), schemas.AREA_UPDATES)
-    corrections.latest_areas(stream, table, checkpoint).awaitTermination()
+    corrections.store_corrections(stream, table, checkpoint).awaitTermination()
     return corrections.read_latest_areas(spark, table)
 
 
@@ -389,7 +389,7 @@ def stream_updates_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     table, checkpoint = _stream_paths(spark, "stream_updates_per_hour")
     stream = read_stream(spark, t.path("area_updates"), schemas.AREA_UPDATES)
-    corrections.updates_per_hour(stream, table, checkpoint).awaitTermination()
+    corrections.store_corrections(stream, table, checkpoint).awaitTermination()
     return corrections.read_updates_per_hour(spark, table)
 
 
@@ -402,6 +402,16 @@ def stream_apply_area_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.read_applied(spark, table, labelled.schema)
 
 
+def area_label_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every area that each conference paper has had, from the corrections as they arrive."""
+    t = _tables(spark, data_dir)
+    table, checkpoint = _stream_paths(spark, "area_label_history")
+    labelled = with_venue_area(t.inproceedings.select("_id", "booktitle"), t.venue_areas).drop("booktitle")
+    stream = read_stream(spark, t.path("area_updates"), schemas.AREA_UPDATES)
+    corrections.apply_updates(stream, labelled, table, checkpoint).awaitTermination()
+    return corrections.read_area_history(spark, table, labelled.schema)
+
+
 def stream_papers_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     table, checkpoint = _stream_paths(spark, "stream_papers_per_area")

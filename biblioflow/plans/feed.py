@@ -12,7 +12,7 @@ Rules shared by every job here:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from biblioflow.operators.classify import with_venue_area
@@ -159,6 +159,41 @@ def apply_area_updates(
     return apply_corrections(labelled, latest_areas(area_updates))
 
 
+def area_history(labelled: DataFrame, area_updates: DataFrame) -> DataFrame:
+    """``(_id, area, valid_from, valid_to)``: every area a paper has had, with the time it held.
+
+    Corrections take effect in order of ``updated_at``, whenever they arrive; of
+    several at one instant the largest ``update_id`` counts.  A correction to the
+    area already held starts no new period.
+    """
+    winner = F.max(F.struct("update_id", "area")).alias("w")
+    instants = area_updates.groupBy("_id", F.col("updated_at").alias("valid_from")).agg(winner)
+    known = instants.join(labelled.select("_id"), "_id", "left_semi").select("_id", "w.area", "valid_from")
+    first = labelled.select("_id", "area", F.lit(None).cast("timestamp").alias("valid_from"))
+    in_order = Window.partitionBy("_id").orderBy(F.asc_nulls_first("valid_from"))
+    held = first.unionByName(known).withColumn("_before", F.lag("area").over(in_order))
+    periods = held.where(F.col("valid_from").isNull() | ~F.col("area").eqNullSafe(F.col("_before")))
+    return periods.select("_id", "area", "valid_from", F.lead("valid_from").over(in_order).alias("valid_to"))
+
+
+AREA_LABEL_HISTORY_SQL = """
+WITH instants AS (
+    SELECT _id, updated_at AS valid_from, arg_max(struct_pack(a := area), update_id).a AS area
+    FROM area_updates GROUP BY ALL
+),
+held AS (
+    SELECT _id, COALESCE(v.area, 'Unknown') AS area, NULL::TIMESTAMP AS valid_from, true AS first
+    FROM inproceedings LEFT JOIN venue_areas v USING (booktitle)
+    UNION ALL
+    SELECT _id, area, valid_from, false FROM instants WHERE _id IN (SELECT _id FROM inproceedings)
+),
+changes AS (
+    SELECT *, lag(area) OVER (PARTITION BY _id ORDER BY valid_from NULLS FIRST) AS before FROM held
+)
+SELECT _id, area, valid_from, lead(valid_from) OVER (PARTITION BY _id ORDER BY valid_from NULLS FIRST) AS valid_to
+FROM changes WHERE first OR area IS DISTINCT FROM before
+"""
+
 APPLY_AREA_UPDATES_SQL = f"""
 WITH w AS ({LATEST_CORRECTIONS_SQL})
 SELECT i.*, CASE WHEN w._id IS NOT NULL THEN w.area ELSE COALESCE(v.area, 'Unknown') END AS area

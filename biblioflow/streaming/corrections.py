@@ -1,65 +1,40 @@
 """Streaming jobs over the feed of area corrections.
 
-Every job first drops redelivered events with a stateful ``dropDuplicates``
-on ``update_id``; there is deliberately no watermark, because a redelivery or
-a late correction must be handled however late it arrives.  Keyed state then
-lives in Spark's state store (checkpointed), and each micro-batch publishes
-the changed keys into a stored table:
-
 * ``dedupe_updates`` appends distinct events through the exactly-once file sink;
-* ``latest_areas`` and ``apply_updates`` keep the winning correction per paper
-  in a streaming aggregation and upsert the changed papers into a versioned
-  table (:mod:`biblioflow.sources.streams`);
-* ``updates_per_hour`` counts distinct events and papers per UTC hour.
-
-A restart with the same checkpoint resumes after the last committed batch;
-a replayed batch rewrites the same rows, so nothing is lost or counted twice.
-A table root and its checkpoint folder belong together: snapshot versions
-are numbered by micro-batch, so a fresh checkpoint needs a fresh table root.
+  a stateful ``dropDuplicates`` on ``update_id`` remembers them, without a
+  watermark, because a redelivery must be dropped however late it arrives;
+* ``store_corrections`` appends each micro-batch to a table of changes
+  (:mod:`biblioflow.sources.changes`), so a batch writes its own corrections
+  only.  The latest areas, the hourly counts, the corrected papers and the
+  history of areas are read from it by the rules for the whole feed, which do
+  not mind late or redelivered rows.
+
+A restart with the same checkpoint resumes after the last committed batch; a
+replayed batch is already stored and changes nothing.  A table root and its
+checkpoint folder belong together: batches are numbered by the checkpoint, so a
+fresh checkpoint needs a fresh table root.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
-
-from biblioflow.plans.feed import APPLY_AREA_UPDATES_SQL, LATEST_CORRECTIONS_SQL, apply_corrections
-from biblioflow.sources.streams import committed_versions, latest_version, read_latest, write_version
-
-LATEST_SCHEMA = StructType(
-    [
-        StructField("_id", StringType()),
-        StructField("update_id", LongType()),
-        StructField("area", StringType()),
-        StructField("updated_at", TimestampType()),
-        StructField("n_updates", LongType()),
-    ]
+from pyspark.sql.types import StructType
+
+from biblioflow.plans.feed import (
+    APPLY_AREA_UPDATES_SQL,
+    LATEST_CORRECTIONS_SQL,
+    apply_corrections,
+    area_history,
+    distinct_events,
+    winning_corrections,
 )
-
-HOURLY_PAIRS_SCHEMA = StructType(
-    [
-        StructField("window_start", TimestampType()),
-        StructField("_id", StringType()),
-        StructField("n", LongType()),
-    ]
-)
-
-def _start(writer, checkpoint: str, available_now: bool, processing_time: str | None) -> StreamingQuery:
-    writer = writer.option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
-
-
-def distinct_event_stream(updates: DataFrame) -> DataFrame:
-    """The feed without redelivered events, across all micro-batches."""
-    return updates.dropDuplicates(["update_id"])
+from biblioflow.plans.feed import latest_areas as latest_areas_of
+from biblioflow.sources.changes import read_changes
+from biblioflow.sources.schemas import AREA_UPDATES
+from biblioflow.sources.streams import latest_version, read_latest, write_version
+from biblioflow.streaming.sinks import change_sink, start
 
 
 def dedupe_updates(
@@ -70,111 +45,40 @@ def dedupe_updates(
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Append each new ``update_id`` once to a Parquet table at ``table_path``."""
-    writer = distinct_event_stream(updates).writeStream.format("parquet").option("path", table_path)
-    return _start(writer.outputMode("append"), checkpoint, available_now, processing_time)
+    writer = updates.dropDuplicates(["update_id"]).writeStream.format("parquet").option("path", table_path)
+    return start(writer.outputMode("append"), checkpoint, available_now, processing_time)
 
 
-def winner_stream(updates: DataFrame) -> DataFrame:
-    """Running winner and distinct-event count per ``_id`` (update mode)."""
-    events = distinct_event_stream(updates)
-    best = events.groupBy("_id").agg(
-        F.max(F.struct("updated_at", "update_id", "area")).alias("w"),
-        F.count(F.lit(1)).alias("n_updates"),
-    )
-    return best.select(
-        "_id",
-        F.col("w.update_id").alias("update_id"),
-        F.col("w.area").alias("area"),
-        F.col("w.updated_at").alias("updated_at"),
-        "n_updates",
-    )
-
-
-def upsert_by_key(current: DataFrame, changed: DataFrame, keys: list[str]) -> DataFrame:
-    """``current`` with the rows of ``changed`` replacing (or adding) their keys."""
-    kept = current.join(changed.select(*keys), keys, "left_anti")
-    return kept.unionByName(changed.select(*current.columns))
-
-
-def _versioned_sink(spark: SparkSession, root: str, schema: StructType, merge):
-    """A ``foreachBatch`` function publishing ``merge(previous, batch)`` as snapshot ``batch_id + 1``.
-
-    The batch's changed rows are first staged as files, which cuts the
-    streaming lineage and lets the merge run as a plain batch plan.  A batch
-    whose snapshot is already committed (a replay after a restart) is only read
-    through, which commits its state: the snapshot already holds its effect.
-    Snapshots carry the id of the query, which lives in its checkpoint; a root
-    that another checkpoint wrote is refused before anything is lost.
-    """
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        owner = query.replace("-", "")
-        committed = committed_versions(spark, root)
-        if strange := [path for v, path in committed if v and f"-{owner}-" not in path.rsplit("/", 1)[1]]:
-            raise ValueError(f"{strange[-1]} was written with another checkpoint: restart with that one, or use a new root")
-        if any(v >= version for v, _ in committed):
-            batch.write.format("noop").mode("overwrite").save()
-            return
-        older = [path for v, path in committed if v < version]
-        previous = spark.read.schema(schema).parquet(older[-1]) if older else spark.createDataFrame([], schema)
-        staged = f"{root.rstrip('/')}/_batches/b{batch_id:012d}-{uuid.uuid4().hex}"
-        batch.write.parquet(staged)
-        changed = spark.read.schema(batch.schema).parquet(staged)
-        write_version(merge(previous, changed), root, version, owner)
-
-    return publish
-
-
-def latest_areas(
+def store_corrections(
     updates: DataFrame,
     table_root: str,
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Keep ``(_id, update_id, area, updated_at, n_updates)``, the winner per paper id."""
-    spark = updates.sparkSession
-    sink = _versioned_sink(spark, table_root, LATEST_SCHEMA, lambda prev, b: upsert_by_key(prev, b, ["_id"]))
-    writer = winner_stream(updates).writeStream.outputMode("update").foreachBatch(sink)
-    return _start(writer, checkpoint, available_now, processing_time)
+    """Append the feed to the table of corrections at ``table_root``, batch by batch."""
+    sink = change_sink(updates.sparkSession, table_root, AREA_UPDATES, distinct_events)
+    writer = updates.select(*AREA_UPDATES.fieldNames()).writeStream.foreachBatch(sink)
+    return start(writer, checkpoint, available_now, processing_time)
 
 
-def read_latest_areas(spark: SparkSession, table_root: str) -> DataFrame:
-    return read_latest(spark, table_root, LATEST_SCHEMA)
+def read_corrections(spark: SparkSession, table_root: str) -> DataFrame:
+    """All corrections stored so far; a redelivered one may come more than once."""
+    return read_changes(spark, table_root, AREA_UPDATES)
 
 
-def updates_per_hour(
-    updates: DataFrame,
-    table_root: str,
-    checkpoint: str,
-    available_now: bool = True,
-    processing_time: str | None = None,
-) -> StreamingQuery:
-    """Keep distinct events per ``(hour, _id)``; the hourly report is derived from it.
-
-    A late event updates the count of its own hour's window.  The stored
-    table holds one row per hour and paper id, so the distinct-paper count of
-    a window is a plain count over it.
-    """
-    spark = updates.sparkSession
-    events = distinct_event_stream(updates)
-    pairs = events.groupBy(F.window("updated_at", "1 hour").start.alias("window_start"), "_id").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-
-    def merge(prev: DataFrame, batch: DataFrame) -> DataFrame:
-        return upsert_by_key(prev, batch, ["window_start", "_id"])
-
-    sink = _versioned_sink(spark, table_root, HOURLY_PAIRS_SCHEMA, merge)
-    writer = pairs.writeStream.outputMode("update").foreachBatch(sink)
-    return _start(writer, checkpoint, available_now, processing_time)
+def read_latest_areas(spark: SparkSession, table_root: str) -> DataFrame:
+    """``(_id, update_id, area, updated_at, n_updates)``: the winner per paper id."""
+    return winning_corrections(read_corrections(spark, table_root))
 
 
 def read_updates_per_hour(spark: SparkSession, table_root: str) -> DataFrame:
-    """``(window_start, n_updates, n_papers)`` from the stored per-hour state."""
-    pairs = read_latest(spark, table_root, HOURLY_PAIRS_SCHEMA)
+    """``(window_start, n_updates, n_papers)``: distinct events and papers per UTC hour.
+
+    A late event counts in the hour of its own time.
+    """
+    hour = F.window("updated_at", "1 hour").start.alias("window_start")
+    pairs = distinct_events(read_corrections(spark, table_root)).groupBy(hour, "_id").agg(F.count(F.lit(1)).alias("n"))
     return pairs.groupBy("window_start").agg(
         F.sum("n").cast("bigint").alias("n_updates"), F.count(F.lit(1)).alias("n_papers")
     )
@@ -190,26 +94,29 @@ def apply_updates(
 ) -> StreamingQuery:
     """Merge the feed into the stored labelled papers by ``_id``, never inserting.
 
-    The stored table starts as ``labelled`` (written once, as version 0).  The
-    streaming aggregation keeps the winner per paper id, so a late correction
-    never replaces one with a later ``updated_at``; each batch sets the area
-    of the papers whose winner changed.
+    The papers are written once; after that a batch writes only its own
+    corrections, and ``read_applied`` puts the winning ones in place.
     """
-    spark = updates.sparkSession
-    schema = labelled.schema
-    if latest_version(spark, table_root) is None:
-        write_version(labelled, table_root, 0, "start")
+    papers = f"{table_root.rstrip('/')}/papers"
+    if latest_version(updates.sparkSession, papers) is None:
+        write_version(labelled, papers, 0, "start")
+    return store_corrections(updates, f"{table_root.rstrip('/')}/corrections", checkpoint, available_now, processing_time)
 
-    def merge(prev: DataFrame, batch: DataFrame) -> DataFrame:
-        return apply_corrections(prev, batch.select("_id", "area")).select(*schema.fieldNames())
 
-    sink = _versioned_sink(spark, table_root, schema, merge)
-    writer = winner_stream(updates).writeStream.outputMode("update").foreachBatch(sink)
-    return _start(writer, checkpoint, available_now, processing_time)
+def _papers_and_corrections(spark: SparkSession, table_root: str, schema: StructType) -> tuple[DataFrame, DataFrame]:
+    root = table_root.rstrip("/")
+    return read_latest(spark, f"{root}/papers", schema), read_corrections(spark, f"{root}/corrections")
 
 
 def read_applied(spark: SparkSession, table_root: str, schema: StructType) -> DataFrame:
-    return read_latest(spark, table_root, schema)
+    """The papers with the area of their winning correction."""
+    papers, corrections = _papers_and_corrections(spark, table_root, schema)
+    return apply_corrections(papers, latest_areas_of(corrections)).select(*schema.fieldNames())
+
+
+def read_area_history(spark: SparkSession, table_root: str, schema: StructType) -> DataFrame:
+    """Every area that each paper has had, with the time it held."""
+    return area_history(*_papers_and_corrections(spark, table_root, schema))
 
 
 # SQL for the final tables, equal to the same rules applied to the

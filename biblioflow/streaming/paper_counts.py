@@ -12,7 +12,7 @@ from biblioflow.operators.ranking import literal_table
 from biblioflow.plans.reports import PAPERS_PER_AREA_SQL
 from biblioflow.sources.schemas import ALL_AREAS
 from biblioflow.sources.streams import read_latest
-from biblioflow.streaming.corrections import _start, _versioned_sink
+from biblioflow.streaming.sinks import start, versioned_sink
 
 AREA_COUNTS_SCHEMA = StructType([StructField("area", StringType()), StructField("n_papers", LongType())])
 
@@ -41,9 +41,9 @@ def papers_per_area(
         filled = totals.join(F.broadcast(grid), "area", "right")
         return filled.select("area", F.coalesce("n_papers", F.lit(0)).cast("bigint").alias("n_papers"))
 
-    sink = _versioned_sink(spark, table_root, AREA_COUNTS_SCHEMA, merge)
+    sink = versioned_sink(spark, table_root, AREA_COUNTS_SCHEMA, merge)
     writer = counts.writeStream.outputMode("update").foreachBatch(sink)
-    return _start(writer, checkpoint, available_now, processing_time)
+    return start(writer, checkpoint, available_now, processing_time)
 
 
 def read_papers_per_area(spark: SparkSession, table_root: str) -> DataFrame:

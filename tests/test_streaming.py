@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 
 from biblioflow.operators.classify import with_venue_area
 from biblioflow.plans import feed, reports
-from biblioflow.sources import schemas
+from biblioflow.sources import changes, schemas
 from biblioflow.sources.readers import Bibliography
-from biblioflow.sources.streams import read_stream
+from biblioflow.sources.streams import committed_versions, read_stream
 from biblioflow.streaming import corrections, paper_counts
 from conftest import normalise
 
@@ -48,9 +49,9 @@ def test_latest_areas_over_many_batches_with_restart(spark, tables):
     def stream():
         return read_stream(spark, folder, schemas.AREA_UPDATES, max_files_per_trigger=1)
 
-    run(corrections.latest_areas(stream(), f"{work}/table", f"{work}/cp"))
+    run(corrections.store_corrections(stream(), f"{work}/table", f"{work}/cp"))
     write_arrivals(tables.path("area_updates"), 6, parts=range(3, 6), folder=folder)
-    run(corrections.latest_areas(stream(), f"{work}/table", f"{work}/cp"))
+    run(corrections.store_corrections(stream(), f"{work}/table", f"{work}/cp"))
     got = corrections.read_latest_areas(spark, f"{work}/table")
     expected = feed.winning_corrections(tables.area_updates)
     assert normalise(got.collect()) == normalise(expected.collect())
@@ -62,7 +63,7 @@ def test_restart_after_a_kill_and_with_a_strange_checkpoint(spark, tables):
 
     def start(checkpoint):
         stream = read_stream(spark, folder, schemas.AREA_UPDATES, max_files_per_trigger=1)
-        run(corrections.latest_areas(stream, f"{work}/table", checkpoint))
+        run(corrections.store_corrections(stream, f"{work}/table", checkpoint))
 
     start(f"{work}/cp")
     # As if stopped after the last snapshot was stored, before the checkpoint said so.
@@ -90,7 +91,7 @@ def test_updates_per_hour_counts_late_rows_in_their_own_window(spark, tables):
     folder = write_arrivals(tables.path("area_updates"), 4)
     work = tempfile.mkdtemp(prefix="bf-hourly-")
     stream = read_stream(spark, folder, schemas.AREA_UPDATES, max_files_per_trigger=1)
-    run(corrections.updates_per_hour(stream, f"{work}/table", f"{work}/cp"))
+    run(corrections.store_corrections(stream, f"{work}/table", f"{work}/cp"))
     got = corrections.read_updates_per_hour(spark, f"{work}/table")
     from pyspark.sql import functions as F
 
@@ -146,9 +147,9 @@ def test_hourly_counts_survive_a_restart(spark, tables):
     def stream():
         return read_stream(spark, folder, schemas.AREA_UPDATES, max_files_per_trigger=1)
 
-    run(corrections.updates_per_hour(stream(), f"{work}/table", f"{work}/cp"))
+    run(corrections.store_corrections(stream(), f"{work}/table", f"{work}/cp"))
     write_arrivals(tables.path("area_updates"), 4, parts=range(1, 4), folder=folder)
-    run(corrections.updates_per_hour(stream(), f"{work}/table", f"{work}/cp"))
+    run(corrections.store_corrections(stream(), f"{work}/table", f"{work}/cp"))
     got = corrections.read_updates_per_hour(spark, f"{work}/table")
     from pyspark.sql import functions as F
 
@@ -157,3 +158,44 @@ def test_hourly_counts_survive_a_restart(spark, tables):
         F.count(F.lit(1)).alias("n_updates"), F.countDistinct("_id").alias("n_papers")
     )
     assert normalise(got.collect()) == normalise(expected.collect())
+
+
+def test_a_batch_writes_its_own_corrections_only_and_merging_changes_nothing(spark, tables, monkeypatch):
+    monkeypatch.setattr(changes, "MERGE_AFTER", 3)
+    folder = write_arrivals(tables.path("area_updates"), 8)
+    work = tempfile.mkdtemp(prefix="bf-history-")
+    labelled = with_venue_area(tables.inproceedings.select("_id", "booktitle"), tables.venue_areas).drop("booktitle")
+    stream = read_stream(spark, folder, schemas.AREA_UPDATES, max_files_per_trigger=1)
+    run(corrections.apply_updates(stream, labelled, f"{work}/table", f"{work}/cp"))
+    log = f"{work}/table/corrections"
+    sizes = [spark.read.parquet(path).count() for _, path in changes.committed_batches(spark, log)]
+    assert len(sizes) == 8 and sum(sizes) == tables.area_updates.count()
+    assert len(committed_versions(spark, f"{work}/table/papers")) == 1
+    assert [number for number, _ in committed_versions(spark, f"{log}/merged")] == [2, 5]
+
+    expected = normalise(feed.area_history(labelled, tables.area_updates).collect())
+    history = lambda: normalise(corrections.read_area_history(spark, f"{work}/table", labelled.schema).collect())
+    assert history() == expected
+    again = spark.read.parquet(changes.committed_batches(spark, log)[3][1])
+    assert not changes.append_changes(again, log, 3)
+    assert changes.append_changes(again, log, 8)  # redelivered with later events
+    assert history() == expected
+    assert changes.merge_changes(spark, log, schemas.AREA_UPDATES, feed.distinct_events, always=True)
+    assert history() == expected
+    assert corrections.read_corrections(spark, log).count() == tables.area_updates.select("update_id").distinct().count()
+    current = feed.apply_area_updates(tables.inproceedings, tables.venue_areas, tables.area_updates).select("_id", "area")
+    last = feed.area_history(labelled, tables.area_updates).where("valid_to IS NULL").select("_id", "area")
+    assert normalise(last.collect()) == normalise(current.collect())
+
+
+def test_area_history_by_hand(spark):
+    papers = spark.createDataFrame([("p", "Theory"), ("q", None), ("r", "Systems")], "_id string, area string")
+    at = lambda day: datetime(2026, 1, day)
+    rows = [
+        (4, "p", "Database", at(3)), (2, "p", None, at(2)), (3, "p", None, at(2)), (1, "p", "Theory", at(1)), (5, "p", "Graphics", at(3)),
+        (5, "p", "Graphics", at(3)), (6, "q", None, at(9)), (7, "nobody", "Theory", at(1)),
+    ]
+    got = feed.area_history(papers, spark.createDataFrame(rows, schemas.AREA_UPDATES)).collect()
+    assert normalise(got) == normalise([
+        ("p", "Theory", None, at(2)), ("p", None, at(2), at(3)), ("p", "Graphics", at(3), None), ("q", None, None, None), ("r", "Systems", None, None),
+    ])
