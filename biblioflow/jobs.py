@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from biblioflow.operators import classify
 from biblioflow.operators.classify import with_venue_area
 from biblioflow.plans import (
+    activity,
     authors,
     cleaning,
     coauthorship,
+    cube,
     estimates,
     exports,
     feed,
@@ -38,6 +40,7 @@ from biblioflow.sources import schemas
 from biblioflow.sources.readers import Bibliography
 from biblioflow.sources.sinks import write_table
 from biblioflow.sources.streams import read_stream, replace_table
+from biblioflow.streaming import authors as author_streams
 from biblioflow.streaming import corrections, paper_counts
 
 log = logging.getLogger(__name__)
@@ -420,6 +423,43 @@ def stream_papers_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return paper_counts.read_papers_per_area(spark, table)
 
 
+def _paper_streams(t: Bibliography) -> tuple[DataFrame, DataFrame]:
+    return (
+        read_stream(t.spark, t.path("articles"), schemas.ARTICLES),
+        read_stream(t.spark, t.path("inproceedings"), schemas.INPROCEEDINGS),
+    )
+
+
+def stream_collaborator_degree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each author's distinct co-authors per decade, kept as papers arrive."""
+    table, checkpoint = _stream_paths(spark, "stream_collaborator_degree")
+    streams = _paper_streams(_tables(spark, data_dir))
+    author_streams.collaborator_degree(*streams, table, checkpoint).awaitTermination()
+    return author_streams.read_collaborator_degree(spark, table)
+
+
+def stream_heavy_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Authors with a large share of all entries, watched in fixed memory as papers arrive."""
+    table, checkpoint = _stream_paths(spark, "stream_heavy_authors")
+    streams = _paper_streams(_tables(spark, data_dir))
+    author_streams.heavy_authors(*streams, table, checkpoint).awaitTermination()
+    return author_streams.read_heavy_authors(spark, table)
+
+
+def active_authors_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Authors active in each area over every five years, from stored summaries."""
+    t = _tables(spark, data_dir)
+    root = new_work_path(spark, "author_summaries")
+    activity.add_papers(t.inproceedings, t.venue_areas, root, 0)
+    return activity.active_authors(spark, root)
+
+
+def bibliography_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Papers and authors per collection, area and decade, with all subtotals."""
+    t = _tables(spark, data_dir)
+    return cube.bibliography_cube(t.articles, t.inproceedings, t.venue_areas)
+
+
 # ---------------------------------------------------------------- the co-author graph
 
 

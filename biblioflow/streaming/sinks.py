@@ -40,15 +40,21 @@ def _read_through(batch: DataFrame) -> None:
     batch.write.format("noop").mode("overwrite").save()
 
 
-def change_sink(spark: SparkSession, root: str, schema: StructType, merge: Callable[[DataFrame], DataFrame]):
-    """A ``foreachBatch`` function that appends each batch to the table of changes at ``root``.
+def change_sink(
+    spark: SparkSession,
+    root: str,
+    schema: StructType,
+    merge: Callable[[DataFrame], DataFrame],
+    changes: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+):
+    """A ``foreachBatch`` function that appends the ``changes`` of each batch to the table of changes at ``root``.
 
     ``merge`` combines stored changes into fewer that mean the same.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         owner = _owner(batch, committed_batches(spark, root))
-        if not append_changes(batch, root, batch_id, owner):
+        if not append_changes(changes(batch), root, batch_id, owner):
             _read_through(batch)
         merge_changes(spark, root, schema, merge)
 
