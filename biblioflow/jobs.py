@@ -26,10 +26,13 @@ from biblioflow.plans import (
     feed,
     graphs,
     learning,
+    link_prediction,
+    people,
     pipeline,
     publications,
     quality,
     reports,
+    reviewers,
     similarity,
     steps,
     titles,
@@ -463,6 +466,30 @@ def bibliography_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- the co-author graph
 
 
+def academic_family_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each author's line of likely advisers back to its founder."""
+    t = _tables(spark, data_dir)
+    return people.academic_family_tree(t.articles, t.inproceedings)
+
+
+def split_namesakes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The people who publish under the same name, told apart."""
+    t = _tables(spark, data_dir)
+    return people.split_namesakes(t.articles, t.inproceedings)
+
+
+def suggest_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviewers without a conflict of interest for the papers of 2026."""
+    t = _tables(spark, data_dir)
+    return reviewers.suggest_reviewers(t.articles, t.inproceedings)
+
+
+def coauthor_link_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs likely to write together in the 2010s, from who wrote together in the 2000s."""
+    t = _tables(spark, data_dir)
+    return link_prediction.coauthor_link_prediction(t.articles, t.inproceedings)
+
+
 def coauthor_components(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return graphs.coauthor_components(t.articles, t.inproceedings)
