@@ -37,15 +37,19 @@ def is_whole_number_text(c: Column | str) -> Column:
     return _col(c).rlike(_whole_number_pattern())
 
 
-def parse_year(c: Column | str) -> Column:
+def parse_year(c: Column | str, strict: bool = False) -> Column:
     """Year text to integer: trimmed, all ASCII digits, else null.
 
     One regular expression extracts the digits (empty when the trimmed text
     is not all digits) and ``try_cast`` turns them into an int, or null for
-    empty text or an overflow.  Lenient on purpose: a malformed year only
-    removes the paper from the year-based reports instead of failing the job.
+    empty text or an overflow.  By default a malformed year only removes the
+    paper from the year-based reports; with ``strict`` it fails the job.
     """
-    return F.regexp_extract(_col(c), _whole_number_pattern(), 1).try_cast("int")
+    year = F.regexp_extract(_col(c), _whole_number_pattern(), 1).try_cast("int")
+    if not strict:
+        return year
+    bad = F.raise_error(F.concat(F.lit("not a year: '"), _col(c), F.lit("'"))).cast("int")
+    return F.when(_col(c).isNotNull() & year.isNull(), bad).otherwise(year)
 
 
 def is_bad_year(c: Column | str) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from biblioflow.operators import classify
 from biblioflow.operators.classify import with_venue_area
+from biblioflow.operators.publications import bare_publications as publications_of
 from biblioflow.plans import (
     activity,
     authors,
@@ -39,7 +40,7 @@ from biblioflow.plans import (
     venues,
 )
 from biblioflow.session import new_work_path
-from biblioflow.sources import schemas
+from biblioflow.sources import layouts, schemas
 from biblioflow.sources.readers import Bibliography
 from biblioflow.sources.sinks import write_table
 from biblioflow.sources.streams import read_stream, replace_table
@@ -560,6 +561,32 @@ def venue_topic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.venue_topic_clusters(t.inproceedings)
 
 
+# ---------------------------------------------------------------- tables laid out for later reads
+
+
+def papers_of_stored_years(spark: SparkSession, data_dir: str, first: int = 2000, last: int = 2009) -> DataFrame:
+    """The papers of some years, from a stored table that holds each year apart."""
+    t = _tables(spark, data_dir)
+    papers = publications_of(t.articles, t.inproceedings).drop("area", "decade")
+    root = new_work_path(spark, "papers_by_year")
+    layouts.store_by_year(papers, root)
+    return layouts.read_years(spark, root, first, last).select("source", "_id", "year", "authors")
+
+
+def stored_membership_degree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collaborators of each author by decade and area, joined from two tables stored by author and decade."""
+    t = _tables(spark, data_dir)
+    stored = []
+    for name, df in (
+        ("memberships", reports.area_memberships(t.inproceedings, t.venue_areas)),
+        ("degrees", reports.collaborator_degree(t.articles, t.inproceedings)),
+    ):
+        path = new_work_path(spark, name)
+        table = f"{name}_{path.rsplit('/', 1)[1]}"
+        stored.append(layouts.store_bucketed(df, table, path, ["author", "decade"], buckets=8))
+    return stored[0].join(stored[1], ["author", "decade"])
+
+
 # ---------------------------------------------------------------- cleaned and corrected papers
 
 

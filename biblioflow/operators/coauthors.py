@@ -3,14 +3,15 @@
 A paper with ``m`` distinct names yields ``m (m - 1) / 2`` unordered pairs.
 Pairs are generated as two streaming ``explode`` steps over the sorted
 distinct names, so a paper with hundreds of authors never materialises its
-pair list as one value, and nothing is capped.  Everything downstream is
-keyed on the unordered pair, which halves the shuffle compared with directed
-edges; directed edges are produced by mirroring at the very end.
+pair list as one value, and nothing is capped.  The names of a longer list are
+cut into blocks, and each pair of blocks goes to a task of its own.  Everything
+downstream is keyed on the unordered pair, which halves the shuffle compared with
+directed edges; directed edges are produced by mirroring at the very end.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from biblioflow.functions.columns import distinct_names
@@ -21,18 +22,42 @@ def with_names(df: DataFrame, keep: list[str] | tuple[str, ...]) -> DataFrame:
     return df.select(*keep, distinct_names("authors").alias("names"))
 
 
-def unordered_pairs(df: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
+# Names that one task pairs with each other at most; no ordinary paper lists so many.
+BLOCK_NAMES = 1_000
+
+
+def _pairs_of_long_lists(named: DataFrame, keep: list[str] | tuple[str, ...]) -> DataFrame:
+    """The pairs of papers with more than ``BLOCK_NAMES`` names, one pair of blocks per row until they are dealt out."""
+    last, step = F.size("names"), F.lit(BLOCK_NAMES)
+    starts = named.select(*keep, "names", F.explode(F.sequence(F.lit(1), last, step)).alias("_i"))
+    blocks = starts.select("*", F.explode(F.sequence("_i", last, step)).alias("_j")).select(
+        *keep, "_i", "_j", F.slice("names", F.col("_i"), step).alias("_a"), F.slice("names", F.col("_j"), step).alias("_b")
+    )
+    # A stated number, because adaptive execution would put so few rows back into one task.
+    tasks = int(named.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = blocks.repartition(tasks, "_i", "_j", F.col("_a")[0])
+    firsts = dealt.select(*keep, "_i", "_j", "_b", F.posexplode("_a").alias("_at", "author_a"))
+    after = F.when(F.col("_i") == F.col("_j"), F.slice("_b", F.col("_at") + 2, step)).otherwise(F.col("_b"))
+    return firsts.select(*keep, "author_a", F.explode(after).alias("author_b"))
+
+
+def unordered_pairs(df: DataFrame, keep: list[str] | tuple[str, ...] = (), only: Column | None = None) -> DataFrame:
     """``(*keep, author_a, author_b)`` with ``author_a < author_b`` per paper.
 
-    Papers with fewer than two distinct names are filtered before exploding.
+    Papers with fewer than two distinct names are filtered before exploding.  Of
+    the papers, ``only`` those count; long lists are looked for first, so that
+    it is worked out once for nearly all papers.
     """
-    named = with_names(df, keep).where(F.size("names") > 1)
+    only = F.lit(True) if only is None else only
+    named = with_names(df.where(only), keep).where(F.size("names").between(2, BLOCK_NAMES))
     firsts = named.select(*keep, "names", F.posexplode("names").alias("_i", "author_a"))
-    return firsts.select(
+    pairs = firsts.select(
         *keep,
         "author_a",
         F.explode(F.slice("names", F.col("_i") + 2, F.size("names"))).alias("author_b"),
     )
+    long = with_names(df.where((F.size("authors") > BLOCK_NAMES) & only), keep).where(F.size("names") > BLOCK_NAMES)
+    return pairs.unionByName(_pairs_of_long_lists(long, keep))
 
 
 def mirrored(pairs: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
@@ -48,14 +73,14 @@ def mirrored(pairs: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFr
     return pairs.select(F.inline(both), *keep)
 
 
-def distinct_links(papers: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
+def distinct_links(papers: DataFrame, keep: list[str] | tuple[str, ...] = (), only: Column | None = None) -> DataFrame:
     """Distinct unordered links ``(author_a, author_b, *keep)`` over all papers."""
-    return unordered_pairs(papers, keep).select("author_a", "author_b", *keep).distinct()
+    return unordered_pairs(papers, keep, only).select("author_a", "author_b", *keep).distinct()
 
 
 def decade_links(pubs: DataFrame) -> DataFrame:
     """Distinct unordered links per decade ``(author_a, author_b, decade)``."""
-    return distinct_links(pubs.where(F.col("decade").isNotNull()), ["decade"])
+    return distinct_links(pubs, ["decade"], F.col("decade").isNotNull())
 
 
 def degree(links: DataFrame, keep: list[str] | tuple[str, ...] = (), name: str = "n_collaborators") -> DataFrame:

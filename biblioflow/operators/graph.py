@@ -15,7 +15,7 @@ from itertools import count
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from biblioflow.operators.lookup import join_unique
+from biblioflow.operators.lookup import hot_keys, join_unique
 from biblioflow.session import materialize
 
 # Convergence is tested every CHECK_EVERY rounds: a test is a job of its own,
@@ -48,15 +48,16 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     Each cycle has two rounds: every node takes the smallest label among
     itself and its neighbours, then the label that its label's own node has.
     Labels only decrease, and a cycle that changes none is the fixed point.
-    Before long most nodes carry the label of the giant component; the second
-    round joins such labels apart from the rest (``join_unique``).
+    Before long most nodes carry the label of the giant component, and a node with
+    very many links is at one end of that many edges; both are joined apart from the
+    rest (``join_unique``).
     """
     edges = _cut(both_directions(links))
+    hubs = hot_keys(edges, "dst")
     labels = _cut(nodes.select("author", F.col("author").alias("label")))
     while True:
-        offered = edges.join(labels.select(F.col("author").alias("dst"), "label"), "dst").groupBy(
-            F.col("src").alias("author")
-        ).agg(F.min("label").alias("offer"))
+        near = join_unique(edges, labels.select(F.col("author").alias("dst"), "label"), "dst", hubs)
+        offered = near.groupBy(F.col("src").alias("author")).agg(F.min("label").alias("offer"))
         spread = _cut(
             labels.join(offered, "author", "left").select(
                 "author",

@@ -39,14 +39,15 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     return [r[0] for r in counts.where(F.col(key).isNotNull()).select(key).collect()]
 
 
-def join_unique(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+def join_unique(rows: DataFrame, lookup: DataFrame, key: str, hot: list | None = None) -> DataFrame:
     """Inner join of ``rows`` with a ``lookup`` that has each ``key`` once.
 
     Rows with a hot key never meet in one task: the few lookup rows of the hot
     keys (at most ``1 / HOT_SHARE``) are broadcast, the others are shuffled.
-    ``rows`` is read several times and should be a stored table.
+    ``rows`` is read several times and should be a stored table.  Pass its ``hot_keys``
+    as ``hot`` where they are known.
     """
-    hot = hot_keys(rows, key)
+    hot = hot_keys(rows, key) if hot is None else hot
     if not hot:
         return rows.join(lookup, key)
     is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))

@@ -27,6 +27,7 @@ def publications(
     venue_areas: DataFrame | None = None,
     extra: tuple[str, ...] = (),
     years: tuple[int, int] = (FIRST_DECADE_YEAR, LAST_DECADE_YEAR),
+    strict_years: bool = False,
 ) -> DataFrame:
     """Both collections as ``(source, _id, area, year, decade, authors, *extra)``.
 
@@ -34,7 +35,7 @@ def publications(
     ``venue_areas`` when it is given; otherwise their stored ``area`` is used
     as it is (or null when they have none).  ``year`` is the parsed integer
     year and ``decade`` its label, null outside ``years``.  Columns named in ``extra`` must exist in
-    both inputs and are carried along.
+    both inputs and are carried along.  With ``strict_years`` a malformed year fails the job.
     """
     if venue_areas is not None:
         conf = with_venue_area(inproceedings, venue_areas)
@@ -47,7 +48,7 @@ def publications(
             F.lit(source).alias("source"),
             F.col("_id"),
             area.alias("area"),
-            parse_year("year").alias("year"),
+            parse_year("year", strict_years).alias("year"),
             F.col("authors"),
             *[F.col(c) for c in extra],
         )

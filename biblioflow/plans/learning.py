@@ -91,8 +91,15 @@ def predict_areas(model: PipelineModel, papers: DataFrame) -> DataFrame:
 
 
 def predict_unknown_areas(inproceedings: DataFrame, venue_areas: DataFrame) -> tuple[DataFrame, AreaModel]:
-    """Predicted areas of unclassified papers, and the model with its held-out accuracy."""
-    model = fit_area_model(labelled_titles(inproceedings, venue_areas))
+    """Predicted areas of unclassified papers, and the model with its held-out accuracy.
+
+    Without a paper to learn from there are no predictions, and no model.
+    """
+    labelled = labelled_titles(inproceedings, venue_areas)
+    if labelled.isEmpty():
+        unknown = unclassified_titles(inproceedings, venue_areas)
+        return unknown.select("_id", F.lit("").alias("predicted_area")).limit(0), AreaModel(None, float("nan"), 0, 0)
+    model = fit_area_model(labelled)
     return predict_areas(model.model, unclassified_titles(inproceedings, venue_areas)), model
 
 

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from biblioflow.functions.columns import WHITE_SPACE_CLASS, is_bad_year, named_authors, strip_white_space
-from biblioflow.sources.schemas import ARTICLE, INPROCEEDINGS_SOURCE
+from biblioflow.operators.lookup import join_unique
 from biblioflow.plans.sql_common import WS
+from biblioflow.session import materialize
+from biblioflow.sources.schemas import ARTICLE, INPROCEEDINGS_SOURCE
 
 
 def _both(articles: DataFrame, inproceedings: DataFrame, cols: list[str]) -> DataFrame:
@@ -111,20 +113,21 @@ def title_key(title) -> F.Column:
 def duplicate_papers(articles: DataFrame, inproceedings: DataFrame) -> DataFrame:
     """``(source, _id, group_id, n_records)`` for records sharing title, year and author list.
 
-    The match key is equality of normalised title, year text and the exact
+    The match key is a digest of the normalised title, year text and exact
     author list, so groups are the classes of one key.  Group sizes and ids
-    are a partial aggregation joined back to the records, so a key shared by
-    a third of all records is never gathered into one task.
+    are a partial aggregation joined back to the records; keys shared by very many
+    records are joined apart, so no task gathers them.
     """
     both = _both(articles, inproceedings, ["_id", "title", "year", "authors"])
     keyed = both.where(
         F.col("title").isNotNull() & F.col("year").isNotNull() & F.col("authors").isNotNull()
-    ).select("source", "_id", title_key(F.col("title")).alias("_title"), "year", "authors")
-    key = ["source", "_title", "year", "authors"]
-    groups = keyed.groupBy(*key).agg(
+    )
+    parts = F.to_json(F.struct("source", title_key(F.col("title")).alias("title"), "year", "authors"))
+    keyed = materialize(keyed.select("source", "_id", F.sha2(parts, 256).alias("_key")), "paper_keys")
+    groups = keyed.groupBy("_key").agg(
         F.min("_id").alias("group_id"), F.count(F.lit(1)).alias("n_records")
     ).where(F.col("n_records") >= 2)
-    return keyed.join(groups, key, "inner").select("source", "_id", "group_id", "n_records")
+    return join_unique(keyed, groups, "_key").select("source", "_id", "group_id", "n_records")
 
 
 DUPLICATE_PAPERS_SQL = f"""

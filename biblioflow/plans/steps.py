@@ -74,9 +74,9 @@ def filter_year_range(
 
 
 def filter_multi_author(articles: DataFrame, inproceedings: DataFrame) -> DataFrame:
-    """``(source, _id, n_entries)`` of papers listing more than one author entry."""
-    pubs = _pubs(articles, inproceedings)
-    return pubs.where(F.size("authors") > 1).select("source", "_id", F.size("authors").alias("n_entries"))
+    """``(source, _id, n_entries)`` of papers listing more than one author; null entries are none."""
+    pubs = _pubs(articles, inproceedings).select("source", "_id", team_size("authors").alias("n_entries"))
+    return pubs.where(F.col("n_entries") > 1)
 
 
 def filter_having(articles: DataFrame, inproceedings: DataFrame, min_entries: int = 10) -> DataFrame:
@@ -120,7 +120,7 @@ def explode_with_context(inproceedings: DataFrame, venue_areas: DataFrame) -> Da
 
 def coauthor_pairs(articles: DataFrame, inproceedings: DataFrame) -> DataFrame:
     """``(author, coauthor, decade)`` for every ordered pair of different names on each paper."""
-    pairs = unordered_pairs(_pubs(articles, inproceedings).where(F.col("decade").isNotNull()), ["decade"])
+    pairs = unordered_pairs(_pubs(articles, inproceedings), ["decade"], F.col("decade").isNotNull())
     return mirrored(pairs, ["decade"])
 
 
@@ -233,7 +233,7 @@ SELECT 'inproceedings', _id, year FROM inproceedings WHERE year IS NOT NULL
 FILTER_YEAR_RANGE_SQL = WITH_PUBS + "SELECT source, _id, year FROM pubs WHERE year >= 2000"
 
 FILTER_MULTI_AUTHOR_SQL = WITH_PUBS + """
-SELECT source, _id, CAST(len(authors) AS INTEGER) AS n_entries FROM pubs WHERE len(authors) > 1
+SELECT source, _id, CAST(count(*) AS INTEGER) AS n_entries FROM entries GROUP BY source, _id HAVING count(*) > 1
 """
 
 COUNT_BY_AUTHOR_SQL = WITH_PUBS + """

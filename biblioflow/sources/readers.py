@@ -29,11 +29,18 @@ _STORED_SCHEMAS: dict[tuple[str, int, int], StructType] = {}
 
 
 def stored_schema(spark: SparkSession, path: str, fmt: str, options: dict[str, str]) -> StructType:
-    """The schema in the files' footers, remembered per path and modification time."""
+    """The schema in the files' footers.
+
+    That of a single file is remembered per path and modification time.  A
+    folder's time says nothing about the files further down, so their schemas are
+    read and merged each time.
+    """
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     status = fs.getFileStatus(hpath)
+    if status.isDirectory():
+        return spark.read.format(fmt).options(**{"mergeSchema": "true"} | options).load(path).schema
     key = (fs.makeQualified(hpath).toString(), status.getModificationTime(), status.getLen())
     if key not in _STORED_SCHEMAS:
         _STORED_SCHEMAS[key] = spark.read.format(fmt).options(**options).load(path).schema

@@ -38,8 +38,8 @@ def collaborator_degree(
     over all tasks.  A batch stores how many new collaborators each of its authors
     has; the current numbers are the sums.
     """
-    papers = bare_publications(articles, inproceedings).where(F.col("decade").isNotNull())
-    links = unordered_pairs(papers, ["decade"]).dropDuplicates(["author_a", "author_b", "decade"])
+    pairs = unordered_pairs(bare_publications(articles, inproceedings), ["decade"], F.col("decade").isNotNull())
+    links = pairs.dropDuplicates(["author_a", "author_b", "decade"])
 
     def added(new_links: DataFrame) -> DataFrame:
         return _sum_degrees(mirrored(new_links, ["decade"]).withColumn("n_collaborators", F.lit(1)))
