@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from biblioflow.llm.rows import id_as_number, id_as_text
+
 START = "start"
 
 
@@ -105,7 +107,7 @@ def format_chats(turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) ->
         current, state, n, good = object(), START, 0, True
         for b in batches:
             rows = []
-            for conv, role, text in zip(b["conv_id"].astype("Int64").tolist(), b["role"], b["text"], strict=True):
+            for conv, role, text in zip(b["conv_id"], b["role"], b["text"], strict=True):
                 conv = None if pd.isna(conv) else conv
                 if conv != current:
                     current, state, n, good = conv, START, 0, True
@@ -113,17 +115,17 @@ def format_chats(turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) ->
                 state = role
                 rows += [(conv, n, k, t, loss, good) for k, (t, loss) in enumerate(template.segments(role, text))]
                 n += 1
-            out = pd.DataFrame(rows, columns=["conv_id", "turn_no", "segment", "text", "loss", "in_order"])
-            yield out.astype({"conv_id": "Int64"})
+            yield pd.DataFrame(rows, columns=["conv_id", "turn_no", "segment", "text", "loss", "in_order"])
 
     ordered = (
         turns.select("conv_id", "turn", *[F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")])
         .repartition("conv_id")
         .sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "text")
     )
-    return ordered.select("conv_id", "role", "text").mapInPandas(
-        run, "conv_id long, turn_no long, segment int, text string, loss boolean, in_order boolean"
+    segments = ordered.select(id_as_text("conv_id"), "role", "text").mapInPandas(
+        run, "conv_id string, turn_no long, segment int, text string, loss boolean, in_order boolean"
     )
+    return id_as_number(segments, "conv_id")
 
 
 def digest_chats(segments: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
@@ -146,7 +148,7 @@ def digest_chats(segments: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE)
 
         for b in batches:
             rows = []
-            columns = (b["conv_id"].astype("Int64").tolist(), b["text"], b["loss"], b["in_order"])
+            columns = (b["conv_id"], b["text"], b["loss"], b["in_order"])
             for conv, text, counts, in_order in zip(*columns, strict=True):
                 conv = None if pd.isna(conv) else conv
                 if conv != current:
@@ -172,9 +174,10 @@ def digest_chats(segments: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE)
     names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars", "in_order"]
 
     def frame(rows: list[tuple]) -> pd.DataFrame:
-        return pd.DataFrame(rows, columns=names).astype({"conv_id": "Int64"})
+        return pd.DataFrame(rows, columns=names)
 
-    return segments.mapInPandas(
+    digests = segments.select(id_as_text("conv_id"), "text", "loss", "in_order").mapInPandas(
         run,
-        "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, in_order boolean",
+        "conv_id string, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, in_order boolean",
     )
+    return id_as_number(digests, "conv_id")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -20,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from biblioflow.llm.rows import id_as_number, id_as_text
+
 # Tags that do not end a block, tags without content, and tags whose text nobody reads.
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
@@ -38,6 +41,9 @@ ENDED_BY = {
     "option": {"option"},
 }
 
+# Elements open at once; deeper ones count as siblings, as in browsers.
+DEEPEST = 512
+
 
 @dataclass
 class Block:
@@ -53,6 +59,7 @@ class _Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, frozenset[str]]] = []
+        self.names: Counter[str] = Counter()  # of all open elements
         self.blocks: list[Block] = []
         self.parts: list[str] = []
         self.linked = self.links = self.unread = 0
@@ -60,18 +67,22 @@ class _Blocks(HTMLParser):
     def _end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            place = frozenset().union(*(names for _, names in self.open))
+            marks = {"+main", "+extra"}
             tag = next((t for t, _ in reversed(self.open) if t not in INLINE), "")
-            marks = [names & {"+main", "+extra"} for _, names in self.open]
-            last = next((m for m in reversed(marks) if m), ())
-            self.blocks.append(Block(text, place - {"+main", "+extra"} | {f"in {tag}"}, self.linked, "+main" in last))
+            labelled = not marks.isdisjoint(self.names)
+            last = next((names & marks for _, names in reversed(self.open) if names & marks), ()) if labelled else ()
+            self.blocks.append(Block(text, frozenset(self.names) - marks | {f"in {tag}"}, self.linked, "+main" in last))
         self.parts.clear()
         self.linked = 0
 
     def _close(self, at: int) -> None:
-        for tag, _ in self.open[at:]:
+        for tag, names in self.open[at:]:
             self.links -= tag == "a"
             self.unread -= tag in UNREAD
+            for name in names:
+                self.names[name] -= 1
+                if not self.names[name]:
+                    del self.names[name]
         del self.open[at:]
 
     def _end_head(self) -> None:
@@ -98,13 +109,18 @@ class _Blocks(HTMLParser):
                 names.update(re.findall("[a-z]+", (value or "").lower()))
             elif key in ("data-main", "data-extra"):
                 names.add("+" + key[5:])
+        if len(self.open) >= DEEPEST and not self.unread:
+            self._close(len(self.open) - 1)
         self.open.append((tag, frozenset(names)))
+        self.names.update(names)
         self.links += tag == "a"
         self.unread += tag in UNREAD
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self._end_block()
+        if f"<{tag}>" not in self.names:
+            return None
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
                 return self._close(i)
@@ -112,6 +128,13 @@ class _Blocks(HTMLParser):
                 return None
         return None
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skips ``<![...]>``; what no section may be called is a comment up to the next ``>``."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i, 0)
+
     def handle_data(self, data: str) -> None:
         if data.strip():
             self._end_head()
@@ -230,9 +253,9 @@ def extract_text(pages: DataFrame, labelled: list[str] | None = None) -> DataFra
                 blocks = leaf_blocks(html)
                 texts.append("\n\n".join(x.text for x, main in zip(blocks, field.main_blocks(blocks), strict=True) if main))
             yield pd.DataFrame(
-                {"page_id": b["page_id"].astype("Int64"), "url": b["url"], "text": texts, "n_chars": [len(t) for t in texts]}
+                {"page_id": b["page_id"], "url": b["url"], "text": texts, "n_chars": [len(t) for t in texts]}
             )
 
-    return pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).mapInPandas(
-        run, "page_id long, url string, text string, n_chars long"
-    )
+    texts = pages.select(id_as_text("page_id"), "url", F.coalesce("html", F.lit("")).alias("html"))
+    found = texts.mapInPandas(run, "page_id string, url string, text string, n_chars long")
+    return id_as_number(found, "page_id")

@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from biblioflow.llm.rows import id_as_number, id_as_text
 from biblioflow.llm.tokens import WordTokenizer
 from biblioflow.session import materialize
 
@@ -65,12 +66,12 @@ def token_pieces(docs: DataFrame, tokenizer: str, max_tokens: int = 2048) -> Dat
                     for k, at in enumerate(range(0, len(data), 4 * max_tokens)):
                         part = data[at : at + 4 * max_tokens]
                         rows.append((doc_id, k, at // 4, len(part) // 4, zlib.crc32(part)))
-            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
-            yield out.astype({"doc_id": "Int64"})
+            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(
-        cut, "doc_id long, piece int, start long, length long, ids_crc32 long"
+    pieces = docs.select(id_as_text("doc_id"), F.coalesce("text", F.lit("")).alias("text")).mapInPandas(
+        cut, "doc_id string, piece int, start long, length long, ids_crc32 long"
     )
+    return id_as_number(pieces, "doc_id")
 
 
 def _sweep(capacity: int):

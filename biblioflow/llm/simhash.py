@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from biblioflow.llm.rows import id_as_number, id_as_text
 from biblioflow.operators.graph import connected_components
 from biblioflow.operators.lookup import join_unique
 from biblioflow.session import materialize
@@ -59,9 +60,10 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             fps = [fingerprint(t, shingle) for t in b["text"]]
-            yield pd.DataFrame({"doc_id": b["doc_id"].astype("Int64"), "fp": np.array(fps, np.int64)})
+            yield pd.DataFrame({"doc_id": b["doc_id"], "fp": np.array(fps, np.int64)})
 
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(run, "doc_id long, fp long")
+    texts = docs.select(id_as_text("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    return id_as_number(texts.mapInPandas(run, "doc_id string, fp long"), "doc_id")
 
 
 def _mask(first: int, n: int) -> int:

@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from biblioflow.llm.rows import id_as_number, id_as_text
 from biblioflow.session import materialize
 
 # Labelled documents that vote at most, and terms that describe them at most.
@@ -105,12 +106,11 @@ def _vectors(docs: DataFrame, terms: list[str]) -> DataFrame:
                 at = sorted(found)
                 rows.append((at, [found[i] for i in at]))
             yield pd.DataFrame(
-                {"doc_id": b["doc_id"].astype("Int64"), "terms": [r[0] for r in rows], "counts": [r[1] for r in rows]}
+                {"doc_id": b["doc_id"], "terms": [r[0] for r in rows], "counts": [r[1] for r in rows]}
             )
 
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(
-        run, "doc_id long, terms array<int>, counts array<int>"
-    )
+    texts = docs.select(id_as_text("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    return id_as_number(texts.mapInPandas(run, "doc_id string, terms array<int>, counts array<int>"), "doc_id")
 
 
 def _documents_with(vectors: DataFrame, n_terms: int) -> dict[int, int]:
@@ -239,14 +239,16 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
         for b in batches:
             scores, evidence = [], []
             for doc_id, terms, counts in zip(b["doc_id"], b["terms"], b["counts"], strict=True):
-                near = nearest(tuple(terms), tuple(counts), doc_id if doc_id in index.members else None)
+                own = None if pd.isna(doc_id) else int(doc_id)
+                near = nearest(tuple(terms), tuple(counts), own if own in index.members else None)
                 scores.append(1 / (1 + math.exp(-(slope * index.vote(near) + start))))
                 evidence.append([{"doc_id": int(index.doc_ids[i]), "similarity": s, "toxic": int(index.toxic[i])} for s, i in near])
-            yield pd.DataFrame({"doc_id": b["doc_id"].astype("Int64"), "score": scores, "nearest": evidence})
+            yield pd.DataFrame({"doc_id": b["doc_id"], "score": scores, "nearest": evidence})
 
-    return vectors.mapInPandas(
-        run, "doc_id long, score double, nearest array<struct<doc_id: long, similarity: double, toxic: int>>"
+    scored = vectors.select(id_as_text("doc_id"), "terms", "counts").mapInPandas(
+        run, "doc_id string, score double, nearest array<struct<doc_id: long, similarity: double, toxic: int>>"
     )
+    return id_as_number(scored, "doc_id")
 
 
 def held_out(doc_id: Column) -> Column:

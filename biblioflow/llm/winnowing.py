@@ -14,6 +14,7 @@ from hashlib import md5
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     DoubleType,
@@ -86,17 +87,24 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
 
 
 def _mapped(texts: DataFrame, columns: list[str], added: list[StructField], make: Callable[[pd.DataFrame], dict]) -> DataFrame:
-    """``texts`` without its text ``columns`` but with what ``make`` finds in each batch of them."""
-    others = [f for f in texts.schema.fields if f.name not in columns]
+    """``texts`` without its text ``columns`` but with what ``make`` finds in each batch of them.
+
+    What is found takes the place of columns with the same names.
+    """
+    gone = {name.lower() for name in (*columns, *(f.name for f in added))}
+    others = [f for f in texts.schema.fields if f.name.lower() not in gone]
     names = [f.name for f in others]
-    # Whole numbers stay whole beside nulls.
-    whole = dict.fromkeys((f.name for f in others if isinstance(f.dataType, IntegralType)), "Int64")
+    # Whole numbers go as text, because pandas rounds large ones beside nulls.
+    whole = {f.name for f in others if isinstance(f.dataType, IntegralType)}
+    sent = [StructField(f.name, StringType()) if f.name in whole else f for f in others]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            yield b[names].astype(whole).assign(**make(b))
+            yield b[names].assign(**make(b))
 
-    return texts.select(*names, *columns).mapInPandas(run, StructType([*others, *added]))
+    given = [F.col(f.name).cast(s.dataType).alias(f.name) for f, s in zip(others, sent, strict=True)]
+    found = texts.select(*given, *columns).mapInPandas(run, StructType([*sent, *added]))
+    return found.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in others], *[f.name for f in added])
 
 
 def fingerprint_texts(texts: DataFrame, column: str = "text") -> DataFrame:
