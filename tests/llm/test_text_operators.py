@@ -25,6 +25,7 @@ from biblioflow.llm import (
     winnowing,
 )
 from biblioflow.llm.tokens import WordTokenizer
+from biblioflow.operators import lookup
 from biblioflow.session import new_work_path
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, key string, size int"
@@ -99,13 +100,22 @@ def test_exact_groups(spark, odd_rows, monkeypatch):
         plain.setdefault(re.sub(r"[\x20\x09-\x0D]", "", t or ""), []).append((-len(t or ""), i is None, i))
     expected = {(i, min(g)[2], len(g), hashlib.sha256(t.encode()).hexdigest()) for t, g in plain.items() for _, _, i in g}
     hot = lambda rows, key: [r[0] for r in rows.select(key).distinct().collect()]
-    for keys in (exact_dedup.hot_keys, hot):
-        monkeypatch.setattr(exact_dedup, "hot_keys", keys)
-        rows = exact_dedup.exact_groups(documents(spark, odd_rows)).collect()
+    for keys in (lookup.hot_keys, hot):
+        monkeypatch.setattr(lookup, "hot_keys", keys)
+        rows = exact_dedup.exact_groups(documents(spark, odd_rows).repartition(5)).collect()
         assert len(rows) == len(odd_rows)
         assert {(r.doc_id, r.keep_id, r.group_size, r.text_sha256) for r in rows} == expected
 
 
+def test_the_smallest_id_of_the_longest_copies_stays(spark):
+    least, most = -(2**63), 2**63 - 1
+    rows = [(most, "a b", "x"), (least, "ab", "x"), (None, "a b", "x"), (2**53 + 1, "a b", "x"), (None, "c", "x"), (most, "d", "x"), (least, "d", "x"), (None, "e", "x")]
+    found = exact_dedup.exact_groups(documents(spark, rows).repartition(4)).collect()
+    kept = {(r.text_sha256[:4], r.keep_id, r.group_size) for r in found}
+    sha = lambda t: hashlib.sha256(t.encode()).hexdigest()[:4]
+    assert kept == {(sha("ab"), 2**53 + 1, 4), (sha("c"), None, 1), (sha("d"), least, 2), (sha("e"), None, 1)}
+
+
 def test_fingerprint_links_are_complete(spark, monkeypatch):
     rng = np.random.default_rng(3)
     centres = rng.integers(-(2**63), 2**63 - 1, 12)
