@@ -41,6 +41,14 @@ ENDED_BY = {
     "option": {"option"},
 }
 
+# Words that pages use in the class names and ids of what is not main text.
+ASIDE = set(
+    "ad ads advert banner breadcrumbs comment comments complementary contentinfo cookie cookies feedback footer login menu modal"
+    " nav navigation newsletter notice popup privacy promo related search share sidebar social sponsor subscribe tags widget".split()
+)
+# How a page states who owns it.
+_RIGHTS = re.compile(r"©|\bcopyright\b|\ball rights reserved\b", re.I)
+
 # Elements open at once; deeper ones count as siblings, as in browsers.
 DEEPEST = 512
 
@@ -68,7 +76,7 @@ class _Blocks(HTMLParser):
         text = " ".join("".join(self.parts).split())
         if text:
             marks = {"+main", "+extra"}
-            tag = next((t for t, _ in reversed(self.open) if t not in INLINE), "")
+            tag = next((t for t, _ in reversed(self.open) if t not in INLINE and t != "page"), "")
             labelled = not marks.isdisjoint(self.names)
             last = next((names & marks for _, names in reversed(self.open) if names & marks), ()) if labelled else ()
             self.blocks.append(Block(text, frozenset(self.names) - marks | {f"in {tag}"}, self.linked, "+main" in last))
@@ -103,9 +111,11 @@ class _Blocks(HTMLParser):
             self.parts.append(" ")
         if tag in VOID:
             return
-        names = {f"<{tag}>"}
+        # "page" holds a labelled page and is no part of it.
+        names = set() if tag == "page" else {f"<{tag}>"}
         for key, value in attrs:
-            if key in ("class", "id", "role"):
+            # Names on the whole page, such as "with-sidebar", say nothing about a block.
+            if key in ("class", "id", "role") and tag not in ("html", "body"):
                 names.update(re.findall("[a-z]+", (value or "").lower()))
             elif key in ("data-main", "data-extra"):
                 names.add("+" + key[5:])
@@ -154,13 +164,15 @@ def leaf_blocks(html: str) -> list[Block]:
 
 
 def features(block: Block) -> list[str]:
-    """What the field sees of a block: its place, how long it is, how it ends, how much of it is links."""
+    """What the field sees of a block: its place, and its text's length, end, share of links and claim of rights."""
     words = block.text.count(" ") + 1
     return [
         *block.place,
         f"words {min(4, int(math.log2(words) / 1.5))}",
         "sentence" if block.text[-1] in ".!?:;\"'”»" else "no sentence",
         f"linked {round(2 * min(1.0, block.linked / len(block.text)))}",
+        *(["named aside"] if not ASIDE.isdisjoint(block.place) else []),
+        *(["rights"] if _RIGHTS.search(block.text) else []),
         "always",
     ]
 
@@ -170,46 +182,51 @@ class BlockField:
 
     def __init__(self, pages: list[list[Block]], rounds: int = 400, rate: float = 0.1, ridge: float = 0.02):
         """Fit by gradient ascent (Adam) on the penalised likelihood of labelled ``pages``."""
-        names = sorted({f for page in pages for b in page for f in features(b)})
-        self.index = {f: i for i, f in enumerate(names)}
-        data = []
-        for page in pages:
-            x = np.zeros((len(page), len(names)))
-            for k, b in enumerate(page):
-                x[k, [self.index[f] for f in features(b)]] = 1
-            data.append((x, np.array([int(b.main) for b in page])))
-        theta = np.zeros(len(names) + 4)
+        seen = [[features(b) for b in page] for page in pages if page]
+        self.index = {f: i for i, f in enumerate(sorted({f for page in seen for block in page for f in block}))}
+        spots = np.array([(i, k) for i, page in enumerate(seen) for k in range(len(page))]).reshape(-1, 2)
+        x = np.zeros((len(spots), len(self.index)))
+        for row, block in zip(x, (block for page in seen for block in page), strict=True):
+            row[[self.index[f] for f in block]] = 1
+        y = np.array([int(b.main) for page in pages for b in page])
+        theta = np.zeros(x.shape[1] + 4)
         mean, square = np.zeros_like(theta), np.zeros_like(theta)
-        for t in range(1, rounds + 1):
-            slope = -ridge * theta
-            for x, y in data:
-                slope += self._slope(theta, x, y)
+        for t in range(1, rounds + 1 if len(y) else 1):
+            slope = self.slope(theta, x, y, spots) - ridge * theta
             mean = 0.9 * mean + 0.1 * slope
             square = 0.999 * square + 0.001 * slope**2
             theta += rate * (mean / (1 - 0.9**t)) / (np.sqrt(square / (1 - 0.999**t)) + 1e-8)
         self.weights, self.pairs = theta[:-4].tolist(), theta[-4:].reshape(2, 2).tolist()
 
     @staticmethod
-    def _slope(theta: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-        """Observed minus expected features, by the forward-backward recursion."""
-        main, step = np.exp(np.clip(x @ theta[:-4], -30, 30)), np.exp(theta[-4:].reshape(2, 2))
-        local = np.stack([np.ones_like(main), main], 1)
-        n = len(y)
-        ahead, back = np.zeros((n, 2)), np.ones((n, 2))
-        ahead[0] = local[0] / local[0].sum()
-        for i in range(1, n):
-            ahead[i] = (ahead[i - 1] @ step) * local[i]
-            ahead[i] /= ahead[i].sum()
+    def slope(theta: np.ndarray, x: np.ndarray, y: np.ndarray, spots: np.ndarray) -> np.ndarray:
+        """Observed minus expected features, by the forward-backward recursion over all pages at once.
+
+        ``x`` and ``y`` hold the features and labels of all blocks, ``spots`` each one's page and place in it.
+        """
+        page, place = spots.T
+        lengths = np.bincount(page)
+        local = np.ones((len(lengths), lengths.max(), 2))
+        local[page, place, 1] = np.exp(np.clip(x @ theta[:-4], -30, 30))
+        step = np.exp(theta[-4:].reshape(2, 2))
+        ahead, back = local.copy(), np.ones_like(local)
+        ahead[:, 0] /= ahead[:, 0].sum(1, keepdims=True)
+        for i in range(1, lengths.max()):
+            ahead[:, i] *= ahead[:, i - 1] @ step
+            ahead[:, i] /= ahead[:, i].sum(1, keepdims=True)
         expected = np.zeros((2, 2))
-        for i in range(n - 2, -1, -1):
-            both = ahead[i][:, None] * step * (local[i + 1] * back[i + 1])[None, :]
-            expected += both / both.sum()
-            back[i] = step @ (local[i + 1] * back[i + 1])
-            back[i] /= back[i].sum()
-        chance = ahead * back
+        for i in range(lengths.max() - 2, -1, -1):
+            inside = lengths > i + 1
+            after = local[inside, i + 1] * back[inside, i + 1]
+            both = ahead[inside, i, :, None] * step * after[:, None, :]
+            expected += (both / both.sum((1, 2), keepdims=True)).sum(0)
+            back[inside, i] = after @ step.T
+            back[:, i] /= back[:, i].sum(1, keepdims=True)
+        chance = (ahead * back)[page, place]
         chance /= chance.sum(1, keepdims=True)
         seen = np.zeros((2, 2))
-        np.add.at(seen, (y[:-1], y[1:]), 1)
+        follows = np.flatnonzero(place[1:] > 0)
+        np.add.at(seen, (y[follows], y[follows + 1]), 1)
         return np.concatenate([(y - chance[:, 1]) @ x, (seen - expected).ravel()])
 
     def main_blocks(self, page: list[Block]) -> list[bool]:
@@ -232,7 +249,7 @@ class BlockField:
 def labelled_pages() -> list[str]:
     """The made-up labelled pages that come with the library."""
     text = files(__package__).joinpath("labelled_pages.html").read_text(encoding="utf-8")
-    return re.findall(r"<page>.*?</page>", text, re.S)
+    return re.findall(r"<page\b.*?</page>", text, re.S)
 
 
 def extract_text(pages: DataFrame, labelled: list[str] | None = None) -> DataFrame:
