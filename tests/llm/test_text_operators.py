@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from biblioflow.llm import (
@@ -147,6 +148,19 @@ def test_near_duplicates_of_odd_rows(spark, odd_rows):
     assert found[1].component_id == found[2].component_id == 1
 
 
+def test_fingerprints_equal_a_plain_count_of_bits(spark, odd_rows):
+    rows = [*odd_rows, (20, "To be or NOT to be or not TO be", "a"), (21, "É\xa0é two", "a"), (22, "alone", "a")]
+    found = {(r.doc_id, r.fingerprint) for r in simhash.near_duplicates(documents(spark, rows)).collect()}
+    expected = set()
+    for i, text, _ in rows:
+        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        shingles = [" ".join(words[k : k + 3]) for k in range(max(1, len(words) - 2))] if words else []
+        hashes = [xxhash.xxh64_intdigest(s.encode(), seed=42) for s in shingles]
+        bits = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+        expected.add((i, f"{bits:016x}"))
+    assert found == expected
+
+
 def test_toxicity_finds_insults_and_searches_exactly(spark):
     # Made-up texts; "zounderkite" plays the insult.
     rows = [(i, f"the {i} cat sat on mat {i % 13}" + (" zounderkite you zounderkites" if i % 6 == 0 else ""), "a") for i in range(240)]
