@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import random
 from itertools import combinations
 
+import fixtures
 import pytest
 from pyspark.sql import functions as F
 
 from biblioflow import jobs
 from biblioflow.functions.columns import parse_year
 from biblioflow.operators import coauthors, graph, lookup
-from biblioflow.plans import learning, quality, steps
+from biblioflow.plans import cube, learning, quality, similarity, steps, titles
 from biblioflow.session import new_work_path
 from biblioflow.sources import layouts
 from biblioflow.sources.readers import Bibliography, read_inproceedings
@@ -102,3 +104,17 @@ def test_no_labelled_paper_gives_no_prediction(spark):
     venues = spark.createDataFrame([("W", "Theory")], "booktitle string, area string")
     predictions, model = learning.predict_unknown_areas(papers, venues)
     assert predictions.columns == ["_id", "predicted_area"] and not predictions.collect() and model.n_train == 0
+
+
+def test_titles_that_meet_by_chance_are_turned_away_early(spark):
+    draw = random.Random(5)
+    sets = [[f"w{k}" for k in draw.sample(range(100), 10)] for _ in range(40)]
+    sets += [[*s, "new"] for s in sets[:20]]
+    table = spark.createDataFrame([(i, sorted(set(s))) for i, s in enumerate(sets)], "id int, words array<string>")
+    bits = table.select("id", "words", F.size("words").alias("n"), similarity.word_bits(F.col("words")).alias("bits"))
+    a, b = (bits.select(*[F.col(c).alias(f"{c}_{end}") for c in bits.columns]) for end in "ab")
+    pairs = a.join(b, F.col("id_a") < F.col("id_b")).select("words_a", "words_b", similarity.may_be_similar("bits_a", "bits_b", "n_a", "n_b", 0.8).alias("may"))
+    likeness = [(len({*r.words_a} & {*r.words_b}) / len({*r.words_a, *r.words_b}), r.may) for r in pairs.collect()]
+    assert any(j >= 0.8 for j, _ in likeness) and all(may for j, may in likeness if j >= 0.8)
+    unlike = [may for j, may in likeness if j < 0.3]
+    assert sum(unlike) < 0.02 * len(unlike)
