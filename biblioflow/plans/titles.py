@@ -6,12 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from biblioflow.functions.columns import FIRST_DECADE_YEAR, LAST_DECADE_YEAR, distinct_names, parse_year
+from biblioflow.operators.lookup import broadcast_if_small
 from biblioflow.operators.ranking import top_k_per_group
-from biblioflow.plans.similarity import title_words
+from biblioflow.plans.similarity import may_be_similar, title_words, word_bits
 from biblioflow.plans.sql_common import YEAR_OF_ARTICLE, YEAR_OF_INPROCEEDINGS
+from biblioflow.session import materialize
 
 # Words that the prefixes of titles avoid: the most frequent ones.
 FREQUENT_WORDS = 1_000
+# Papers of one author that meet in one task at most.
+MANY_PAPERS = 5_000
 
 
 def emerging_title_words(
@@ -97,11 +101,11 @@ def journal_versions(articles: DataFrame, inproceedings: DataFrame, threshold: f
     """``(conference_id, article_id, similarity, years_between)``: articles that look like later versions.
 
     Both papers share an author, the article is not older, and the shared
-    title words are at least ``threshold`` of all their words.  Two such titles
-    share a word among the first ones of each, in any order of words that holds
-    for all titles; with rare words first, few other pairs meet.  Authors and
-    first words together are the join key, so a prolific author's papers meet
-    only where their titles do.
+    title words are at least ``threshold`` of all their words.  The papers of an
+    author meet, and a short summary of the words turns away nearly all pairs
+    there.  The papers of authors with more than ``MANY_PAPERS`` meet by author and
+    word instead, in many tasks: two such titles share a word among the first ones of
+    each, in any order of words that holds for all titles, and rare words come first.
     """
 
     def shaped(papers: DataFrame) -> DataFrame:
@@ -112,35 +116,38 @@ def journal_versions(articles: DataFrame, inproceedings: DataFrame, threshold: f
     conference, journal = shaped(inproceedings), shaped(articles)
     counts = journal.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     frequent = [r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()]
-    ranks = F.create_map(*[F.lit(x) for i, w in enumerate(frequent) for x in (w, len(frequent) - i)]) if frequent else None
+    # Words are letters and digits, so the marks between them are safe.
+    ranks = F.str_to_map(F.lit(",".join(f"{w}:{len(frequent) - i}" for i, w in enumerate(frequent))), F.lit(","), F.lit(":"))
+    listed = conference.select(F.explode("names").alias("author")).unionByName(journal.select(F.explode("names").alias("author")))
+    often = listed.groupBy("author").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > MANY_PAPERS)
+    often = broadcast_if_small(materialize(often.select("author", F.lit(True).alias("often")), "authors_of_many_papers"))
 
     def keyed(papers: DataFrame, name: str) -> DataFrame:
-        rank = (lambda w: F.coalesce(F.element_at(ranks, w), F.lit(0))) if frequent else (lambda w: F.lit(0))
-        ordered = F.array_sort(F.transform("words", lambda w: F.struct(rank(w).alias("rank"), w.alias("word"))))
+        rank = lambda w: F.coalesce(F.try_element_at(ranks, w).cast("int"), F.lit(0))
+        ordered = F.sort_array(F.transform("words", lambda w: F.struct(rank(w).alias("rank"), w.alias("word"))))
         n = F.size("words")
         first = F.slice(ordered["word"], 1, (n - F.ceil(n * F.lit(threshold)) + 1).cast("int"))
-        return papers.select(
-            F.col("_id").alias(f"{name}_id"), F.col("year").alias(f"{name}_year"), n.alias(f"{name}_words"), "names", first.alias("first")
-        ).select(f"{name}_id", f"{name}_year", f"{name}_words", F.explode("names").alias("author"), "first").select(
-            f"{name}_id", f"{name}_year", f"{name}_words", "author", F.explode("first").alias("word")
-        )
+        own = [F.col("_id").alias(f"{name}_id"), F.col("year").alias(f"{name}_year"), n.alias(f"{name}_words")]
+        bits = [word_bits(F.col("words"), seed).alias(f"{name}_bits{seed}") for seed in (0, 1)]
+        cols = [f"{name}_{c}" for c in ("id", "year", "words", "bits0", "bits1")]
+        entries = papers.select(*own, *bits, "words", F.explode("names").alias("author")).join(often, "author", "left")
+        few = entries.where("often IS NULL").select(*cols, F.xxhash64("author").alias("key"))
+        many = entries.where("often").select(*cols, "author", F.explode(first).alias("word"))
+        return few.unionByName(many.select(*cols, F.xxhash64("author", "word").alias("key")))
 
     least = F.lit(threshold)
-    candidates = (
-        keyed(conference, "conference")
-        .join(keyed(journal, "article"), ["author", "word"])
-        .where(
-            (F.col("article_year") >= F.col("conference_year"))
-            & (F.col("article_words") >= F.col("conference_words") * least)
-            & (F.col("conference_words") >= F.col("article_words") * least)
-        )
-        .select("conference_id", "article_id")
-        .distinct()
-    )
+    near = [may_be_similar(f"conference_bits{k}", f"article_bits{k}", "conference_words", "article_words", threshold) for k in (0, 1)]
+    left, right = keyed(conference, "conference"), keyed(journal, "article")
+    met = (left["key"] == right["key"]) & (F.col("article_year") >= F.col("conference_year")) & near[0] & near[1]
+    candidates = materialize(left.join(right, met).select("conference_id", "article_id").distinct(), "version_pairs")
+    c = conference.select(F.col("_id").alias("conference_id"), F.col("words").alias("c_words"), F.col("year").alias("c_year"), F.col("names").alias("c_names"))
+    a = journal.select(F.col("_id").alias("article_id"), F.col("words").alias("a_words"), F.col("year").alias("a_year"), F.col("names").alias("a_names"))
+    first = materialize(c.join(broadcast_if_small(candidates), "conference_id"), "version_pairs")
     shared = F.size(F.array_intersect("c_words", "a_words"))
     return (
-        candidates.join(conference.select(F.col("_id").alias("conference_id"), F.col("words").alias("c_words"), F.col("year").alias("c_year")), "conference_id")
-        .join(journal.select(F.col("_id").alias("article_id"), F.col("words").alias("a_words"), F.col("year").alias("a_year")), "article_id")
+        a.join(broadcast_if_small(first), "article_id")
+        # Keys are hashes, so that different authors may have met.
+        .where(F.arrays_overlap("c_names", "a_names"))
         .select(
             "conference_id",
             "article_id",

@@ -118,3 +118,15 @@ def test_titles_that_meet_by_chance_are_turned_away_early(spark):
     assert any(j >= 0.8 for j, _ in likeness) and all(may for j, may in likeness if j >= 0.8)
     unlike = [may for j, may in likeness if j < 0.3]
     assert sum(unlike) < 0.02 * len(unlike)
+
+
+def test_versions_of_authors_with_many_papers(spark, monkeypatch):
+    def papers(kind, year):
+        rows = [(f"{kind}{i}", year, ["Ann", "Bob"][: 1 + i % 2], f"Topic{i} on large graph systems {kind if i % 3 else ''}") for i in range(30)]
+        return spark.createDataFrame(rows, "_id string, year string, authors array<string>, title string")
+
+    articles, conference = papers("a", "2004"), papers("c", "2001")
+    few = normalise(titles.journal_versions(articles, conference).collect())
+    monkeypatch.setattr(titles, "MANY_PAPERS", 20)
+    assert normalise(titles.journal_versions(articles, conference).collect()) == few
+    assert ("c0", "a0", 1.0, 3) in few and len(few) > 30
