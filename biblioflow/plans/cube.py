@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import product
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from biblioflow.functions.columns import distinct_names
@@ -16,23 +18,34 @@ _CELL = ("source", "area", "decade")
 def bibliography_cube(articles: DataFrame, inproceedings: DataFrame, venue_areas: DataFrame | None) -> DataFrame:
     """``(source, area, decade, n_papers, n_authors)`` with all subtotals, ``All`` where a column is summed up.
 
-    One pass over both tables counts papers and names per cell.  A cell's papers are
-    counted on a row without a name.  Subtotals are grouping sets over those few
-    rows, where an author of several cells counts once.
+    Subtotals of papers are grouping sets over their cells.  Authors are brought
+    together once, each with the cells they are in; in a subtotal of several of their
+    cells an author counts once.
     """
     cols = ["_id", "year", "authors"]
     papers = publications(articles.select(*cols), inproceedings.select("booktitle" if venue_areas is not None else "area", *cols), venue_areas)
-    paper = F.array(F.lit(None).cast("string"))
-    rows = papers.select(*_CELL, F.explode(F.concat(distinct_names("authors"), paper)).alias("author"))
-    cells = rows.groupBy(*_CELL, "author").agg(F.count(F.lit(1)).alias("n"))
-    sums = cells.cube(*_CELL).agg(
-        *[F.grouping(c).alias(f"_{c}") for c in _CELL],
-        F.sum(F.when(F.col("author").isNull(), F.col("n"))).alias("n_papers"),
-        F.count_distinct("author").alias("n_authors"),
-    )
-    shown = [F.when(F.col(f"_{c}") == 1, F.lit(ALL)).otherwise(F.col(c)).alias(c) for c in _CELL]
+    levels = [F.grouping(c).cast("boolean").alias(f"_{c}") for c in _CELL]
+    n_papers = papers.groupBy(*_CELL).agg(F.count(F.lit(1)).alias("n")).cube(*_CELL).agg(*levels, F.sum("n").alias("n_papers"))
+
+    entries = papers.select(F.struct(*_CELL).alias("cell"), F.explode(distinct_names("authors")).alias("author"))
+    own = entries.groupBy("author").agg(F.collect_set("cell").alias("cells"))
+
+    def subtotals(summed: tuple[bool, ...]) -> Column:
+        """An author's cells with the ``summed`` columns left out, each once."""
+        def subtotal(cell: Column) -> Column:
+            kept = [F.when(F.lit(not out), cell[c]).alias(c) for c, out in zip(_CELL, summed, strict=True)]
+            return F.struct(*kept, *[F.lit(out).alias(f"_{c}") for c, out in zip(_CELL, summed, strict=True)])
+
+        return F.array_distinct(F.transform("cells", subtotal))
+
+    each = own.select(F.inline(F.concat(*[subtotals(summed) for summed in product((False, True), repeat=len(_CELL))])))
+    keys = [*_CELL, *[f"_{c}" for c in _CELL]]
+    counted = each.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_authors"), F.lit(None).cast("long").alias("n_papers"))
     # Of two empty tables only the row for all papers is left, without any.
-    return sums.where("n_papers > 0").select(*shown, "n_papers", "n_authors")
+    both = counted.unionByName(n_papers.where("n_papers > 0").withColumn("n_authors", F.lit(0).cast("long")))
+    sums = both.groupBy(*keys).agg(F.max("n_papers").alias("n_papers"), F.max("n_authors").alias("n_authors"))
+    shown = [F.when(F.col(f"_{c}"), F.lit(ALL)).otherwise(F.col(c)).alias(c) for c in _CELL]
+    return sums.select(*shown, "n_papers", "n_authors")
 
 
 BIBLIOGRAPHY_CUBE_SQL = f"""

@@ -130,3 +130,9 @@ def test_versions_of_authors_with_many_papers(spark, monkeypatch):
     monkeypatch.setattr(titles, "MANY_PAPERS", 20)
     assert normalise(titles.journal_versions(articles, conference).collect()) == few
     assert ("c0", "a0", 1.0, 3) in few and len(few) > 30
+
+
+def test_cube_never_multiplies_author_entries(spark):
+    got = cube.bibliography_cube(fixtures.articles(spark), fixtures.inproceedings(spark), fixtures.venue_areas(spark))
+    assert not [line for line in plan(got).splitlines() if "Expand" in line and "author" in line]
+    assert {r.n_authors for r in got.where("source = 'All' AND area = 'All' AND decade = 'All'").collect()} == {9}
