@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from biblioflow import jobs
 from biblioflow.functions.columns import parse_year
 from biblioflow.operators import coauthors, graph, lookup
-from biblioflow.plans import cube, learning, quality, similarity, steps, titles
+from biblioflow.plans import cube, graphs, learning, quality, similarity, steps, titles
 from biblioflow.session import new_work_path
 from biblioflow.sources import layouts
 from biblioflow.sources.readers import Bibliography, read_inproceedings
@@ -136,3 +136,14 @@ def test_cube_never_multiplies_author_entries(spark):
     got = cube.bibliography_cube(fixtures.articles(spark), fixtures.inproceedings(spark), fixtures.venue_areas(spark))
     assert not [line for line in plan(got).splitlines() if "Expand" in line and "author" in line]
     assert {r.n_authors for r in got.where("source = 'All' AND area = 'All' AND decade = 'All'").collect()} == {9}
+
+
+def test_distances_follow_author_lists_not_pairs(spark, monkeypatch):
+    seen, search = [], graph.bfs_distances
+    monkeypatch.setattr(graph, "bfs_distances", lambda links, source: seen.append(links.count()) or search(links, source))
+    names = [f"n{i:03d}" for i in range(200)]
+    journal = fixtures.articles(spark, [("p", "1999", names), ("q", "1999", ["n199", "far"])])
+    conference = fixtures.inproceedings(spark, [("p", "VLDB", "1999", ["apart", "also apart"])])
+    got = {r.author: r.distance for r in graphs.coauthor_distance(journal, conference, "n000").collect()}
+    assert seen == [204]
+    assert got == {**dict.fromkeys(names, 1), "n000": 0, "far": 2}
