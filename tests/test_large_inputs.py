@@ -147,3 +147,11 @@ def test_distances_follow_author_lists_not_pairs(spark, monkeypatch):
     got = {r.author: r.distance for r in graphs.coauthor_distance(journal, conference, "n000").collect()}
     assert seen == [204]
     assert got == {**dict.fromkeys(names, 1), "n000": 0, "far": 2}
+
+
+def test_pagerank_of_a_long_chain_needs_few_rounds(spark, monkeypatch):
+    links = spark.createDataFrame([(f"n{i:02d}", f"n{i + 1:02d}", 1 + 8 * (i % 7 == 0)) for i in range(40)], "author_a string, author_b string, weight long")
+    rounds, cut = [], graph._cut
+    monkeypatch.setattr(graph, "_cut", lambda df: rounds.append(1) or cut(df))
+    assert abs(sum(r.score for r in graph.weighted_pagerank(links).collect()) - 1) < 1e-9
+    assert len(rounds) <= 30
