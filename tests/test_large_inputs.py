@@ -138,6 +138,11 @@ def test_cube_never_multiplies_author_entries(spark):
     assert {r.n_authors for r in got.where("source = 'All' AND area = 'All' AND decade = 'All'").collect()} == {9}
 
 
+def test_components_need_one_link_fewer_than_names(spark):
+    papers = spark.createDataFrame([(["c", "a", "b", "d", None],), (["x", "x"],), (None,), (["b", "a"],)], "authors array<string>")
+    assert normalise(coauthors.spanning_links(papers).collect()) == [("a", "b"), ("a", "c"), ("a", "d")]
+
+
 def test_distances_follow_author_lists_not_pairs(spark, monkeypatch):
     seen, search = [], graph.bfs_distances
     monkeypatch.setattr(graph, "bfs_distances", lambda links, source: seen.append(links.count()) or search(links, source))
