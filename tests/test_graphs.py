@@ -7,6 +7,7 @@ import pytest
 import brute
 import fixtures
 from biblioflow.operators import graph
+from biblioflow.operators.coauthors import distinct_links, numbered_papers
 from biblioflow.plans import graphs, similarity
 from biblioflow.sources.readers import Bibliography
 
@@ -156,3 +157,20 @@ def test_partners_and_stars_are_one_community(spark):
 def test_pagerank_without_links_is_empty(spark):
     none = spark.createDataFrame([], "author_a string, author_b string, weight long")
     assert graph.weighted_pagerank(none).count() == 0
+
+
+def test_names_are_numbered_by_fellow_authors(spark, tables):
+    names, papers = numbered_papers(tables[1].select("authors"))
+    number = {r.author: r.id for r in names.collect()}
+    assert sorted(number.values()) == list(range(len(number)))
+    assert number["G"] < number["I"] < number["C"] < number["A"]
+    listed = sorted(sorted(number[n] for n in set(p) - {None}) for p in PAPERS[:7] if len(set(p) - {None}) > 1)
+    assert sorted(sorted(r.authors) for r in papers.collect()) == listed
+
+
+def test_triangles_of_a_long_list_move_lists_not_pairs(spark):
+    # One made-up paper of 200 names has 1.3 million triangles.
+    papers = fixtures.inproceedings(spark, [("p", "VLDB", "2001", [f"n{k:03}" for k in range(200)])])
+    _, numbered = numbered_papers(papers)
+    got = graph.triangle_counts(distinct_links(numbered)).collect()
+    assert {(r.n_coauthors, r.n_triangles) for r in got} == {(199, 199 * 198 // 2)} and len(got) == 200
