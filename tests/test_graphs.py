@@ -174,3 +174,12 @@ def test_triangles_of_a_long_list_move_lists_not_pairs(spark):
     _, numbered = numbered_papers(papers)
     got = graph.triangle_counts(distinct_links(numbered)).collect()
     assert {(r.n_coauthors, r.n_triangles) for r in got} == {(199, 199 * 198 // 2)} and len(got) == 200
+
+
+def test_a_chain_within_one_part_settles_in_one_round(spark, monkeypatch):
+    rounds, cut = [], graph._cut
+    monkeypatch.setattr(graph, "_cut", lambda df: rounds.append(1) or cut(df))
+    step = spark.sparkContext.defaultParallelism
+    chain = spark.createDataFrame([(k * step, (k + 1) * step) for k in range(40)], "author_a int, author_b int")
+    assert {(r.author, r.core) for r in graph.core_numbers(chain).collect()} == {(k * step, 1) for k in range(41)}
+    assert len(rounds) == 1
