@@ -118,3 +118,20 @@ def test_predictions_beat_the_authors_with_most_coauthors(spark, medium_dir):
     for a, near in links.items():
         guessed |= {tuple(sorted((a, b))) for b in [b for b in ranked[: len(near) + 6] if b != a and b not in near][:5]}
     assert share > sum(b in later[a] for a, b in guessed) / len(guessed)
+
+
+def test_reviewers_behind_many_conflicts(spark, monkeypatch):
+    monkeypatch.setattr(reviewers, "BLOCK_SUBMISSIONS", 1)
+    title, rows = "Alpha beta gamma", []
+    for k in range(20):
+        # Made-up colleagues with two related papers each, who all wrote with the submission's author.
+        rows += [(f"r{k}{x}", "V", "2018", title, [f"c{k:02}"]) for x in "ab"] + [(f"w{k}", "W", "2022", "x", ["Me", f"c{k:02}"])]
+    rows += [("free", "V", "2020", "gamma, beta: ALPHA delta", ["Free", "c00"]), ("far", "V", "2020", "alpha beta", ["Far"])]
+    rows += [("s1", "V", "2026", title, ["Me"]), ("s2", "V", "2026", title, ["You"])]
+    papers = spark.createDataFrame(rows, "_id string, booktitle string, year string, title string, authors array<string>")
+    articles = spark.createDataFrame([], "year string, authors array<string>")
+    got = sorted(tuple(r) for r in reviewers.suggest_reviewers(articles, papers).collect())
+    assert got == [("s1", 1, "Free", 1), ("s2", 1, "c00", 3), ("s2", 2, "c01", 2), ("s2", 3, "c02", 2)]
+    columns = "_id", "booktitle", F.split(F.lower("title"), " ").alias("words"), F.col("authors").alias("names")
+    new, old = papers.where("year = '2026'").select(*columns), papers.where("year = '2018'").select(*columns)
+    assert reviewers.related_reviewers(new, old, 3, 2).count() == 4
