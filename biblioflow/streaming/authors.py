@@ -7,17 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from biblioflow.operators.coauthors import mirrored, unordered_pairs
+from biblioflow.operators.coauthors import degree, distinct_links, with_names
 from biblioflow.operators.publications import author_entries, bare_publications
 from biblioflow.plans.reports import COLLABORATOR_DEGREE_SQL
-from biblioflow.sources.changes import read_changes
+from biblioflow.sources.changes import append_changes, committed_batches, merge_changes, read_changes
 from biblioflow.sources.streams import read_latest
-from biblioflow.streaming.sinks import change_sink, start, versioned_sink
+from biblioflow.streaming.sinks import batch_owner, start, versioned_sink
 
 DEGREES_SCHEMA = StructType(
     [StructField("author", StringType()), StructField("decade", StringType()), StructField("n_collaborators", LongType())]
 )
 
+LINKS_SCHEMA = StructType([StructField(c, StringType()) for c in ("author_a", "author_b", "decade")])
+
 
 def _sum_degrees(changes: DataFrame) -> DataFrame:
     return changes.groupBy("author", "decade").agg(F.sum("n_collaborators").alias("n_collaborators"))
@@ -33,19 +35,30 @@ def collaborator_degree(
 ) -> StreamingQuery:
     """Keep each author's number of distinct co-authors per decade as papers stream in.
 
-    The state store remembers every pair of names that wrote together in a
-    decade, keyed by the pair, so that a prolific author's collaborators spread
-    over all tasks.  A batch stores how many new collaborators each of its authors
-    has; the current numbers are the sums.
+    Every pair of names that wrote together in a decade is remembered in a table of
+    its own beside the numbers.  A batch adds the pairs that are not there yet, and
+    stores how many new collaborators each of its authors has; the current numbers
+    are the sums.  A batch reads the pairs known so far, but no earlier papers.
     """
-    pairs = unordered_pairs(bare_publications(articles, inproceedings), ["decade"], F.col("decade").isNotNull())
-    links = pairs.dropDuplicates(["author_a", "author_b", "decade"])
-
-    def added(new_links: DataFrame) -> DataFrame:
-        return _sum_degrees(mirrored(new_links, ["decade"]).withColumn("n_collaborators", F.lit(1)))
-
-    sink = change_sink(articles.sparkSession, table_root, DEGREES_SCHEMA, _sum_degrees, added)
-    return start(links.writeStream.outputMode("append").foreachBatch(sink), checkpoint, available_now, processing_time)
+    spark, links_root = articles.sparkSession, f"{table_root.rstrip('/')}/links"
+    papers = with_names(bare_publications(articles, inproceedings).where(F.col("decade").isNotNull()), ["decade"])
+    papers = papers.where(F.size("names") > 1).withColumnRenamed("names", "authors")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        owner = batch_owner(batch, committed_batches(spark, links_root))
+        # Pairs that a stopped run has stored are this batch's, whatever became of their numbers.
+        if batch_id not in dict(committed_batches(spark, links_root)):
+            links = distinct_links(batch, ["decade"])
+            if committed_batches(spark, links_root):
+                known = read_changes(spark, links_root, LINKS_SCHEMA)
+                links = links.join(known, LINKS_SCHEMA.fieldNames(), "left_anti")
+            append_changes(links, links_root, batch_id, owner)
+        new = spark.read.schema(LINKS_SCHEMA).parquet(dict(committed_batches(spark, links_root))[batch_id])
+        append_changes(degree(new, ["decade"]).select(*DEGREES_SCHEMA.fieldNames()), table_root, batch_id, owner)
+        merge_changes(spark, links_root, LINKS_SCHEMA, lambda links: links)
+        merge_changes(spark, table_root, DEGREES_SCHEMA, _sum_degrees)
+
+    return start(papers.writeStream.foreachBatch(publish), checkpoint, available_now, processing_time)
 
 
 def read_collaborator_degree(spark: SparkSession, table_root: str) -> DataFrame:

@@ -28,7 +28,7 @@ def start(writer, checkpoint: str, available_now: bool, processing_time: str | N
     return writer.start()
 
 
-def _owner(batch: DataFrame, written: list[tuple[int, str]]) -> str:
+def batch_owner(batch: DataFrame, written: list[tuple[int, str]]) -> str:
     """The id of the query that runs ``batch``; raises if another one wrote any of ``written``."""
     owner = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId").replace("-", "")
     if strange := [path for _, path in written if f"-{owner}-" not in path.rsplit("/", 1)[1]]:
@@ -53,7 +53,7 @@ def change_sink(
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        owner = _owner(batch, committed_batches(spark, root))
+        owner = batch_owner(batch, committed_batches(spark, root))
         if not append_changes(changes(batch), root, batch_id, owner):
             _read_through(batch)
         merge_changes(spark, root, schema, merge)
@@ -72,7 +72,7 @@ def versioned_sink(spark: SparkSession, root: str, schema: StructType, merge: Ca
     def publish(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         committed = committed_versions(spark, root)
-        owner = _owner(batch, committed)
+        owner = batch_owner(batch, committed)
         if any(v >= version for v, _ in committed):
             _read_through(batch)
             return

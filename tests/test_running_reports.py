@@ -6,6 +6,7 @@ import tempfile
 from collections import Counter
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from biblioflow import jobs
@@ -121,3 +122,19 @@ def test_estimates_over_whole_tables(spark, small_dir, tables):
     found = dict(jobs.stream_heavy_authors(spark, small_dir).collect())
     assert found == pytest.approx({a: true[a] for a in found})
     assert jobs.active_authors_by_area(spark, small_dir).where(F.col("n_authors_est") < 0.9).count() == 0
+
+
+def test_collaborators_outlive_a_stop_between_the_two_tables(spark, tables, arrivals):
+    def only_links(*args):
+        # As if the job had stopped after it stored the pairs of a batch.
+        with pytest.MonkeyPatch.context() as patch:
+            store = authors.append_changes
+            fail = lambda df, root, *more: store(df, root, *more) if root.endswith("links") else 1 / 0
+            patch.setattr(authors, "append_changes", fail)
+            with pytest.raises(StreamingQueryException):
+                run(authors.collaborator_degree(*args))
+        return authors.collaborator_degree(*args)
+
+    root = arrivals(only_links, tempfile.mkdtemp(prefix="bf-stopped-"))
+    expected = normalise(reports.collaborator_degree(tables.articles, tables.inproceedings).collect())
+    assert normalise(authors.read_collaborator_degree(spark, root).collect()) == expected
