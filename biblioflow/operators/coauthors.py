@@ -27,8 +27,8 @@ def with_names(df: DataFrame, keep: list[str] | tuple[str, ...]) -> DataFrame:
 BLOCK_NAMES = 1_000
 
 
-def _pairs_of_long_lists(named: DataFrame, keep: list[str] | tuple[str, ...]) -> DataFrame:
-    """The pairs of papers with more than ``BLOCK_NAMES`` names, one pair of blocks per row until they are dealt out."""
+def _later_in_long_lists(named: DataFrame, keep: list[str] | tuple[str, ...]) -> DataFrame:
+    """``later_names`` of papers with more than ``BLOCK_NAMES`` names, one pair of blocks per row until they are dealt out."""
     last, step = F.size("names"), F.lit(BLOCK_NAMES)
     starts = named.select(*keep, "names", F.explode(F.sequence(F.lit(1), last, step)).alias("_i"))
     blocks = starts.select("*", F.explode(F.sequence("_i", last, step)).alias("_j")).select(
@@ -39,11 +39,11 @@ def _pairs_of_long_lists(named: DataFrame, keep: list[str] | tuple[str, ...]) ->
     dealt = blocks.repartition(tasks, "_i", "_j", F.col("_a")[0])
     firsts = dealt.select(*keep, "_i", "_j", "_b", F.posexplode("_a").alias("_at", "author_a"))
     after = F.when(F.col("_i") == F.col("_j"), F.slice("_b", F.col("_at") + 2, step)).otherwise(F.col("_b"))
-    return firsts.select(*keep, "author_a", F.explode(after).alias("author_b"))
+    return firsts.select(*keep, "author_a", after.alias("later"))
 
 
-def unordered_pairs(df: DataFrame, keep: list[str] | tuple[str, ...] = (), only: Column | None = None) -> DataFrame:
-    """``(*keep, author_a, author_b)`` with ``author_a < author_b`` per paper.
+def later_names(df: DataFrame, keep: list[str] | tuple[str, ...] = (), only: Column | None = None) -> DataFrame:
+    """``(*keep, author_a, later)``: each name of a paper with the names after it there, in one or more lists.
 
     Papers with fewer than two distinct names are filtered before exploding.  Of
     the papers, ``only`` those count; long lists are looked for first, so that
@@ -52,13 +52,14 @@ def unordered_pairs(df: DataFrame, keep: list[str] | tuple[str, ...] = (), only:
     only = F.lit(True) if only is None else only
     named = with_names(df.where(only), keep).where(F.size("names").between(2, BLOCK_NAMES))
     firsts = named.select(*keep, "names", F.posexplode("names").alias("_i", "author_a"))
-    pairs = firsts.select(
-        *keep,
-        "author_a",
-        F.explode(F.slice("names", F.col("_i") + 2, F.size("names"))).alias("author_b"),
-    )
+    short = firsts.select(*keep, "author_a", F.slice("names", F.col("_i") + 2, F.size("names")).alias("later"))
     long = with_names(df.where((F.size("authors") > BLOCK_NAMES) & only), keep).where(F.size("names") > BLOCK_NAMES)
-    return pairs.unionByName(_pairs_of_long_lists(long, keep))
+    return short.unionByName(_later_in_long_lists(long, keep))
+
+
+def unordered_pairs(df: DataFrame, keep: list[str] | tuple[str, ...] = (), only: Column | None = None) -> DataFrame:
+    """``(*keep, author_a, author_b)`` with ``author_a < author_b`` per paper."""
+    return later_names(df, keep, only).select(*keep, "author_a", F.explode("later").alias("author_b"))
 
 
 def mirrored(pairs: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
@@ -75,8 +76,13 @@ def mirrored(pairs: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFr
 
 
 def distinct_links(papers: DataFrame, keep: list[str] | tuple[str, ...] = (), only: Column | None = None) -> DataFrame:
-    """Distinct unordered links ``(author_a, author_b, *keep)`` over all papers."""
-    return unordered_pairs(papers, keep, only).select("author_a", "author_b", *keep).distinct()
+    """Distinct unordered links ``(author_a, author_b, *keep)`` over all papers.
+
+    Lists are dealt out by their first name before they become pairs, so that it is
+    moved once for each list, and a name's links are counted where they lie.
+    """
+    lists = later_names(papers, keep, only).where(F.size("later") > 0).repartition("author_a", *keep)
+    return lists.select("author_a", F.explode("later").alias("author_b"), *keep).distinct()
 
 
 def spanning_links(papers: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 import brute
 import fixtures
 from biblioflow.operators import graph
-from biblioflow.operators.coauthors import distinct_links, numbered_papers
+from biblioflow.operators.coauthors import distinct_links, later_names, numbered_papers
 from biblioflow.plans import graphs, similarity
 from biblioflow.sources.readers import Bibliography
 
@@ -183,3 +183,10 @@ def test_a_chain_within_one_part_settles_in_one_round(spark, monkeypatch):
     chain = spark.createDataFrame([(k * step, (k + 1) * step) for k in range(40)], "author_a int, author_b int")
     assert {(r.author, r.core) for r in graph.core_numbers(chain).collect()} == {(k * step, 1) for k in range(41)}
     assert len(rounds) == 1
+
+
+def test_each_name_moves_with_the_names_after_it(spark):
+    papers = spark.createDataFrame([(["B", "A", None, "C", "A"],), (["A", "C"],), (["A"],), (None,)], "authors array<string>")
+    got = sorted((r.author_a, r.later) for r in later_names(papers).collect())
+    assert got == [("A", ["B", "C"]), ("A", ["C"]), ("B", ["C"]), ("C", []), ("C", [])]
+    assert sorted(tuple(r) for r in distinct_links(papers).collect()) == [("A", "B"), ("A", "C"), ("B", "C")]
