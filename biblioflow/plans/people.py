@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -91,27 +96,97 @@ SELECT author, first_year, adviser, founder, generation FROM tree JOIN lines USI
 """
 
 
-def split_namesakes(articles: DataFrame, inproceedings: DataFrame) -> DataFrame:
-    """``(author, source, _id, person)``: which of the people of a name wrote each of its papers.
+# Papers that one task takes on average, and most papers of a name that stay in one task.
+TASK_PAPERS = 500_000
+NAME_PAPERS = 1_000_000
 
-    Two papers of a name are by one person if they list another name in common or
-    are of the same venue, also by way of further papers of that name.
-    """
-    def shaped(papers: DataFrame, source: str, venue: str) -> DataFrame:
-        return papers.select(F.lit(source).alias("source"), "_id", F.col(venue).alias("venue"), distinct_names("authors").alias("names"))
 
-    papers = shaped(articles, ARTICLE, "journal").unionByName(shaped(inproceedings, INPROCEEDINGS_SOURCE, "booktitle"))
-    listed = papers.select("source", "_id", "venue", "names", F.explode("names").alias("author"))
+def _number_people(papers: pa.Table) -> pa.Table:
+    """``person`` for the papers of whole names, in order of name, source and ``_id``."""
+    rows, names = np.arange(papers.num_rows), papers["names"].combine_chunks()
+    authors = papers["author"].combine_chunks()
+    codes = pa.concat_arrays([authors, names.flatten()]).dictionary_encode().indices.to_numpy()
+    author, mates = codes[: len(rows)].astype(np.int64), codes[len(rows) :]
+    venues = papers["venue"].combine_chunks().dictionary_encode().indices
+    held = pc.is_valid(venues).to_numpy(zero_copy_only=False)
+    venues = venues.fill_null(0).to_numpy() * 2 + pc.equal(papers["source"], ARTICLE).to_numpy()
+    # What papers of one name can have in common: other names, and venues of the same collection.
+    of = np.repeat(rows, names.value_lengths().to_numpy())
+    other = mates != author[of]
+    row = np.concatenate([of[other], rows[held]])
+    trait = np.concatenate([mates[other], venues[held] + len(codes)])
+    _, trait, count = np.unique(author[row] * 4 * (len(codes) + 1) + trait, return_inverse=True, return_counts=True)
+    shared = count[trait] > 1
+    row, trait = row[shared], trait[shared]
+    # Papers take the first paper that they share something with, then the one that this has taken.
+    first = rows.copy()
+    while True:
+        lowest = np.full(len(count), len(rows))
+        np.minimum.at(lowest, trait, first[row])
+        lower = first.copy()
+        np.minimum.at(lower, row, lowest[trait])
+        if (lower == first).all():
+            break
+        first = lower[lower]
+    begins = np.cumsum(first == rows)
+    starts = np.flatnonzero(np.diff(author, prepend=-1))
+    before = np.repeat(begins[starts] - 1, np.diff(starts, append=len(rows)))
+    person = pa.array((begins[first] - before).astype(np.int32))
+    return papers.select(["author", "source", "_id"]).append_column("person", person)
+
+
+def _people_of_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Numbers people name by name; a batch's last name waits for the papers in the next one."""
+    waiting = []
+    for b in batches:
+        if not b.num_rows:
+            continue
+        cut = pc.index(b["author"], b["author"][-1]).as_py()
+        if waiting and (cut or waiting[0]["author"][0] != b["author"][0]):
+            whole = pa.Table.from_batches([*waiting, b.slice(0, cut)])
+            waiting = []
+            yield from _number_people(whole).to_batches()
+        elif cut:
+            yield from _number_people(pa.Table.from_batches([b.slice(0, cut)])).to_batches()
+        waiting.append(b.slice(cut))
+    if waiting:
+        yield from _number_people(pa.Table.from_batches(waiting)).to_batches()
+
+
+def _people_of_frequent_names(listed: DataFrame) -> DataFrame:
+    """The same for names with more papers than a task should hold, through the links between papers."""
     listed = materialize(listed.withColumn("node", F.monotonically_increasing_id()), "listed_names")
-    # What papers of one name can have in common; venues count within their collection.
     mates = F.transform(F.array_remove("names", F.col("author")), lambda n: F.struct(F.lit("").alias("of"), n.alias("key")))
     venue = F.array(F.struct(F.col("source").alias("of"), F.col("venue").alias("key")))
     traits = listed.select("author", "node", F.explode(F.concat(mates, venue)).alias("trait")).where("trait.key IS NOT NULL")
-    first = F.min("node").over(Window.partitionBy("author", "trait"))
-    links = traits.select(first.alias("author_a"), F.col("node").alias("author_b")).where("author_a < author_b").distinct()
-    people = connected_components(listed.select(F.col("node").alias("author")), links)
+    firsts = materialize(traits.groupBy("author", "trait").agg(F.min("node").alias("author_a")), "first_papers")
+    links = traits.join(firsts, ["author", "trait"]).select("author_a", F.col("node").alias("author_b"))
+    people = connected_components(listed.select(F.col("node").alias("author")), links.where("author_a < author_b").distinct())
     of_node = people.select(F.col("author").alias("node"), "component")
     found = materialize(listed.select("author", "source", "_id", "node").join(of_node, "node"), "people")
     groups = found.groupBy("author", "component").agg(F.min(F.struct("source", "_id")).alias("first"))
     number = F.row_number().over(Window.partitionBy("author").orderBy("first")).alias("person")
-    return found.join(groups.select("component", number), "component").select("author", "source", "_id", "person")
+    return join_unique(found, groups.select("component", number), "component").select("author", "source", "_id", "person")
+
+
+def split_namesakes(articles: DataFrame, inproceedings: DataFrame) -> DataFrame:
+    """``(author, source, _id, person)``: which of the people of a name wrote each of its papers.
+
+    Two papers of a name are by one person if they list another name in common or
+    are of the same venue, also by way of further papers of that name.  A name's papers
+    meet in one task, so that each is moved once; only those of names with more than
+    ``NAME_PAPERS`` are spread over many.
+    """
+    def shaped(papers: DataFrame, source: str, venue: str) -> DataFrame:
+        return papers.select(F.lit(source).alias("source"), "_id", F.col(venue).alias("venue"), distinct_names("authors").alias("names"))
+
+    papers = shaped(articles, ARTICLE, "journal").unionByName(shaped(inproceedings, INPROCEEDINGS_SOURCE, "booktitle"))
+    listed = papers.select(F.explode("names").alias("author"), "source", "_id", "venue", "names")
+    # Counts of the most frequent names are close enough to tell which need many tasks.
+    n, top = listed.agg(F.count(F.lit(1)), F.expr("approx_top_k(author, 1000, 10000)")).first()
+    frequent = [name for name, papers_of_name in top or [] if papers_of_name > NAME_PAPERS]
+    is_frequent = F.col("author").isin(frequent)
+    tasks = max(listed.sparkSession.sparkContext.defaultParallelism, -(-n // TASK_PAPERS))
+    dealt = listed.where(~is_frequent).repartition(tasks, "author").sortWithinPartitions("author", "source", "_id")
+    found = dealt.mapInArrow(_people_of_names, "author string, source string, _id string, person int")
+    return found.unionByName(_people_of_frequent_names(listed.where(is_frequent))) if frequent else found

@@ -85,6 +85,25 @@ def test_namesakes_equal_merging_one_name_at_a_time(spark, small_dir):
     assert normalise(jobs.split_namesakes(spark, small_dir).collect()) == normalise(expected)
 
 
+def test_papers_of_a_name_meet_without_stored_steps(spark, small_dir, monkeypatch):
+    whole = normalise(jobs.split_namesakes(spark, small_dir).collect())
+    monkeypatch.setattr(people, "connected_components", None)
+    monkeypatch.setattr(people, "materialize", None)
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, "3")
+    try:
+        assert normalise(jobs.split_namesakes(spark, small_dir).collect()) == whole
+    finally:
+        spark.conf.set(batch, before)
+
+
+def test_names_with_many_papers_are_spread_over_tasks(spark, small_dir, monkeypatch):
+    whole = normalise(jobs.split_namesakes(spark, small_dir).collect())
+    monkeypatch.setattr(people, "NAME_PAPERS", 12)
+    assert normalise(jobs.split_namesakes(spark, small_dir).collect()) == whole
+
+
 @pytest.fixture(scope="module")
 def groups(spark):
     """Links within 20 groups of 12 authors, each linked with 4 others of its group, and a prolific author in all."""
