@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from biblioflow import jobs
+from biblioflow.operators.graph import node_degrees
 from biblioflow.plans import link_prediction, people, reviewers
 from biblioflow.sources.readers import Bibliography
 from conftest import normalise
@@ -121,6 +122,21 @@ def test_predictions_stay_within_groups_and_repeat(spark, groups):
     assert sum(a == b for a, b in plain) > 0.9 * len(plain) > 200
 
 
+def test_walks_are_not_stored(spark, groups, monkeypatch):
+    stored, store = [], link_prediction.materialize
+
+    def counted(df, name):
+        kept = store(df, name)
+        stored.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(link_prediction, "materialize", counted)
+    papers = node_degrees(groups).withColumnRenamed("degree", "n_papers")
+    assert link_prediction.predict_links(groups, papers, k=3).count()
+    # Far fewer rows than the 32 walks of each author.
+    assert max(stored) <= 3 * papers.count()
+
+
 def test_predictions_beat_the_authors_with_most_coauthors(spark, medium_dir):
     t = Bibliography(spark, medium_dir)
     found = link_prediction.coauthor_link_prediction(t.articles, t.inproceedings).collect()
